@@ -22,7 +22,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from switchyard.functions.joins import broadcast_if_bounded
+from switchyard.functions.joins import DIMENSION_ROW_LIMIT, broadcast_if_bounded
 from switchyard.functions.numeric import exact_mean, exact_sum, safe_ratio
 from switchyard.operators.labels import PROMO_SUFFIX, UNIVERSE
 from switchyard.operators.prepare import sale_filter
@@ -186,15 +186,28 @@ def promo_pre_post_volume(
     The date range of all offers is pushed into the scan.
     """
     days = offer_days(offers, suffix)
-    span = days.agg(F.min("day").alias("lo"), F.max("day").alias("hi")).first()
+    # One small aggregate gives both the overall date span (pushed into the
+    # scan) and the size of the offer-day table (checked before broadcast).
+    span = days.agg(F.min("day").alias("lo"), F.max("day").alias("hi"), F.count(F.lit(1)).alias("n")).first()
     sales = txns.filter(sale_filter(division))
-    if span is not None and span["lo"] is not None:
+    if span["lo"] is not None:
         sales = sales.filter(F.col("txn_date").between(F.lit(span["lo"]), F.lit(span["hi"])))
+    day_side = F.broadcast(days) if span["n"] <= DIMENSION_ROW_LIMIT else days
     catalogue = broadcast_if_bounded(assortment.select("article_id", F.col("assortment").alias("_usual")))
-    joined = sales.select("customer_id", "article_id", "txn_date", "district", "volume").join(
-        broadcast_if_bounded(days),
+    promoted = broadcast_if_bounded(offers.select(F.col("article_id").alias("_promoted")).distinct())
+    # Resolve the usual assortment and drop lines that can count in no offer
+    # (neither listed nor promoted) before the join that repeats each line
+    # once per covering offer.
+    lines = (
+        sales.select("customer_id", "article_id", "txn_date", "district", "volume")
+        .join(catalogue, "article_id", "left")
+        .join(promoted, F.col("article_id") == F.col("_promoted"), "left")
+        .filter(F.col("_usual").isNotNull() | F.col("_promoted").isNotNull())
+    )
+    joined = lines.join(
+        day_side,
         (F.col("district") == F.col("offer_district")) & (F.col("txn_date") == F.col("day")),
-    ).join(catalogue, "article_id", "left")
+    )
     label = F.when(F.col("article_id") == F.col("offer_article"), F.col("offer_label")).otherwise(
         F.col("_usual")
     )

@@ -175,6 +175,11 @@ def promo_gain_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return pr.promo_gain_loss_report(promo_gain_loss_bridge(spark, data_dir)).select(*REPORT_COLUMNS)
 
 
+def promo_source_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per promoted label x source of change over all offers (computed lazily)."""
+    return pr.promo_source_share(promo_gain_loss_bridge(spark, data_dir))
+
+
 def promo_volume_change(spark: SparkSession, data_dir: str) -> DataFrame:
     return lc.volume_change(classify_offer_customers(spark, data_dir), ["assortment", "offer_id"])
 

@@ -274,4 +274,5 @@ ORACLES = {
     "promo_gain_loss_report": PROMO_GAIN_LOSS_REPORT_SQL,
     "promo_volume_change": PROMO_VOLUME_CHANGE_SQL,
     "promo_switching_job": PROMO_SWITCHING_JOB_SQL,
+    "promo_source_share": PROMO_SWITCHING_JOB_SQL,
 }

@@ -372,6 +372,7 @@ ORACLES = {
     "zero_volume_customers": ZERO_VOLUME_CUSTOMERS_SQL,
     "segment_transitions": SEGMENT_TRANSITIONS_SQL,
     "segmentation_yearly_job": SEGMENTATION_YEARLY_JOB_SQL,
+    "tier_movements": SEGMENTATION_YEARLY_JOB_SQL,
     "upgrade_rates": UPGRADE_RATES_SQL,
     "up_down_rates": UP_DOWN_RATES_SQL,
     "segment_category_volume": SEGMENT_CATEGORY_VOLUME_SQL,

@@ -150,6 +150,11 @@ def gain_loss_bridge(spark: SparkSession, data_dir: str, exclude: str | None = N
     return _bridge(classified, _decomposed(classified), t.assortment_hierarchy)
 
 
+def gain_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The yearly bridge summed per assortment x source x node x product group, sorted."""
+    return br.gain_loss_report(gain_loss_bridge(spark, data_dir))
+
+
 def top_gainers(spark: SparkSession, data_dir: str) -> DataFrame:
     return br.top_gainers(gain_loss_bridge(spark, data_dir))
 

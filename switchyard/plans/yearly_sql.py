@@ -168,6 +168,13 @@ FROM (SELECT assortment, node, product_group, max(total_gain_loss) AS total_gain
       FROM bridge WHERE product_group = 'Poultry' GROUP BY ALL)
 """
 
+GAIN_LOSS_REPORT_SQL = YEARLY_STEPS + """
+SELECT assortment, source_of_change, node, product_group,
+       CAST(SUM(CAST(gain_loss_net AS DECIMAL(18,9))) AS DOUBLE) AS gain_loss_net,
+       CAST(SUM(CAST(total_gain_loss AS DECIMAL(18,9))) AS DOUBLE) AS total_gain_loss
+FROM bridge GROUP BY ALL
+"""
+
 GAIN_LOSS_YEARLY_JOB_SQL = YEARLY_STEPS + "SELECT * FROM bridge"
 
 RANKED_SWITCHING_MATRIX_SQL = YEARLY_STEPS + """
@@ -204,6 +211,7 @@ ORACLES = {
     "top_switch_in": TOP_SWITCH_IN_SQL,
     "top_gainers": TOP_GAINERS_SQL,
     "gain_loss_yearly_job": GAIN_LOSS_YEARLY_JOB_SQL,
+    "gain_loss_report": GAIN_LOSS_REPORT_SQL,
     "ranked_switching_matrix": RANKED_SWITCHING_MATRIX_SQL,
     "customer_switching_detail": CUSTOMER_SWITCHING_DETAIL_SQL,
     "bridge_excluding_assortment": BRIDGE_EXCLUDING_ASSORTMENT_SQL,
