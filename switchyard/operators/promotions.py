@@ -19,11 +19,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from switchyard.functions.joins import DIMENSION_ROW_LIMIT, broadcast_if_bounded
 from switchyard.functions.numeric import exact_mean, exact_sum, safe_ratio
+from switchyard.functions.ranking import row_number_and_rank
 from switchyard.operators.labels import PROMO_SUFFIX, UNIVERSE
 from switchyard.operators.prepare import sale_filter
 
@@ -93,9 +94,10 @@ def article_of_product(product_number: str = "product_number", suffix_len: int =
 def promo_offers(calendar: DataFrame, product_attributes: DataFrame, suffix_len: int = 3) -> DataFrame:
     """Calendar rows with subcategory and article, deduplicated and numbered.
 
-    offer_id follows the order of all eleven columns, so it is repeatable.
-    The numbering is a global window: the offer list is bounded by the
-    promotion plan (products x districts x weeks), not by sales.
+    offer_id is the position in the order of all eleven columns (NULLs
+    first), so it is repeatable.  The plan grows with products x districts x
+    weeks, so the numbering is spread over range partitions instead of a
+    global window, which would sort every offer in one task.
     """
     rows = (
         calendar.join(product_attributes.select("product_number", "subcategory"), "product_number")
@@ -103,8 +105,8 @@ def promo_offers(calendar: DataFrame, product_attributes: DataFrame, suffix_len:
         .select(*OFFER_ORDER)
         .distinct()
     )
-    w = Window.orderBy(*[F.col(c).asc_nulls_first() for c in OFFER_ORDER])
-    return rows.select(F.row_number().over(w).cast("long").alias("offer_id"), *OFFER_ORDER)
+    numbered = row_number_and_rank(rows, [], OFFER_ORDER[0], OFFER_ORDER[1:], "offer_id")
+    return numbered.select("offer_id", *OFFER_ORDER)
 
 
 def family_assortments(offers: DataFrame, assortment: DataFrame) -> DataFrame:
