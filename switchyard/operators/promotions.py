@@ -353,3 +353,39 @@ def offer_reach_approx(classified: DataFrame, rsd: float = 0.005) -> DataFrame:
     return classified.groupBy("offer_id", "flag").agg(
         F.approx_count_distinct("customer_id", rsd).cast("long").alias("n_customers")
     )
+
+
+def depth_band(depth: str | F.Column = "depth", width_pct: int = 10) -> F.Column:
+    """Lower bound, in whole percent, of the ``width_pct`` wide discount band
+    holding ``depth`` (a fraction).  The depth is rounded to whole percent
+    first so that 0.3 lands in the 30 band whatever its binary form."""
+    c = F.col(depth) if isinstance(depth, str) else depth
+    pct = F.round(c * F.lit(100.0)).cast("int")
+    return (F.floor(pct / F.lit(width_pct)) * F.lit(width_pct)).cast("int")
+
+
+def offer_depth_bands(labelled: DataFrame, width_pct: int = 10) -> DataFrame:
+    """Switching into each promoted label from each source product group,
+    summed per discount-depth band.
+
+    A direct view of whether deeper discounts draw more switching, without
+    ranks: per band, the offers with a switching partner, the pair rows and
+    the total and per-offer flow.  Rows without a source assortment (a
+    promoted label with no other purchase) are left out."""
+    banded = labelled.filter(F.col("source_assortment").isNotNull()).withColumn(
+        "depth_band_pct", depth_band("depth", width_pct)
+    )
+    agg = banded.groupBy("promoted_label", "source_product_group", "depth_band_pct").agg(
+        F.countDistinct("offer_id").alias("n_offers"),
+        F.count(F.lit(1)).alias("n_pairs"),
+        exact_sum("flow").alias("total_flow"),
+    )
+    return agg.select(
+        "promoted_label",
+        "source_product_group",
+        "depth_band_pct",
+        "n_offers",
+        "n_pairs",
+        "total_flow",
+        safe_ratio("total_flow", "n_offers").alias("flow_per_offer"),
+    )

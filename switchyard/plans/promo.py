@@ -141,6 +141,12 @@ def label_promo_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return _labelled(decomposed, t, offers)
 
 
+def offer_depth_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Switching into promoted labels per source product group and
+    10-point discount band."""
+    return pr.offer_depth_bands(label_promo_pairs(spark, data_dir))
+
+
 def promo_switching_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     return pr.promo_switching_weekly(label_promo_pairs(spark, data_dir))
 

@@ -239,6 +239,16 @@ FROM (SELECT assortment, offer_id,
       FROM classified GROUP BY ALL)
 """
 
+OFFER_DEPTH_BANDS_SQL = PROMO_STEPS + """
+SELECT promoted_label, source_product_group, depth_band_pct,
+       count(DISTINCT offer_id) AS n_offers, count(*) AS n_pairs,
+       CAST(SUM(CAST(flow AS DECIMAL(18,9))) AS DOUBLE) AS total_flow,
+       CAST(SUM(CAST(flow AS DECIMAL(18,9))) AS DOUBLE) / count(DISTINCT offer_id) AS flow_per_offer
+FROM (SELECT *, CAST(floor(CAST(round(depth * 100.0) AS INTEGER) / 10) * 10 AS INTEGER) AS depth_band_pct
+      FROM labelled WHERE source_assortment IS NOT NULL)
+GROUP BY ALL
+"""
+
 PROMO_SWITCHING_JOB_SQL = PROMO_STEPS + """
 , share AS (
     SELECT assortment AS promoted_label, source_of_change,
@@ -266,6 +276,7 @@ ORACLES = {
     "promo_switching_pairs": PROMO_SWITCHING_PAIRS_SQL,
     "label_promo_pairs": LABEL_PROMO_PAIRS_SQL,
     "promo_switching_weekly": PROMO_SWITCHING_WEEKLY_SQL,
+    "offer_depth_bands": OFFER_DEPTH_BANDS_SQL,
     "depth_correlation_by_family": DEPTH_CORRELATION_BY_FAMILY_SQL,
     "depth_correlation_by_assortment": DEPTH_CORRELATION_BY_ASSORTMENT_SQL,
     "depth_correlation_dedup": DEPTH_CORRELATION_DEDUP_SQL,

@@ -155,6 +155,12 @@ def gain_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return br.gain_loss_report(gain_loss_bridge(spark, data_dir))
 
 
+def node_gain_loss_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The yearly bridge per node x product group x source of change, with
+    the node's total, so a category manager sees gains and losses per node."""
+    return br.node_bridge(gain_loss_bridge(spark, data_dir))
+
+
 def top_gainers(spark: SparkSession, data_dir: str) -> DataFrame:
     return br.top_gainers(gain_loss_bridge(spark, data_dir))
 

@@ -175,6 +175,15 @@ SELECT assortment, source_of_change, node, product_group,
 FROM bridge GROUP BY ALL
 """
 
+NODE_GAIN_LOSS_BRIDGE_SQL = YEARLY_STEPS + """
+SELECT node, product_group, source_of_change, n_assortments, gain_loss_net,
+       CAST(SUM(CAST(gain_loss_net AS DECIMAL(18,9))) OVER (PARTITION BY node, product_group) AS DOUBLE)
+           AS total_gain_loss
+FROM (SELECT node, product_group, source_of_change, count(*) AS n_assortments,
+             CAST(SUM(CAST(gain_loss_net AS DECIMAL(18,9))) AS DOUBLE) AS gain_loss_net
+      FROM bridge GROUP BY ALL)
+"""
+
 GAIN_LOSS_YEARLY_JOB_SQL = YEARLY_STEPS + "SELECT * FROM bridge"
 
 RANKED_SWITCHING_MATRIX_SQL = YEARLY_STEPS + """
@@ -212,6 +221,7 @@ ORACLES = {
     "top_gainers": TOP_GAINERS_SQL,
     "gain_loss_yearly_job": GAIN_LOSS_YEARLY_JOB_SQL,
     "gain_loss_report": GAIN_LOSS_REPORT_SQL,
+    "node_gain_loss_bridge": NODE_GAIN_LOSS_BRIDGE_SQL,
     "ranked_switching_matrix": RANKED_SWITCHING_MATRIX_SQL,
     "customer_switching_detail": CUSTOMER_SWITCHING_DETAIL_SQL,
     "bridge_excluding_assortment": BRIDGE_EXCLUDING_ASSORTMENT_SQL,

@@ -20,9 +20,11 @@ CORE = [
     "decompose_change",
     "label_pairs",
     "gain_loss_yearly_job",
+    "node_gain_loss_bridge",
     "promo_pre_post_volume",
     "promo_switching_pairs",
     "depth_correlation_by_family",
+    "offer_depth_bands",
     "promo_switching_job",
     "rank_customers",
     "customer_segments",

@@ -132,6 +132,49 @@ def test_bridge(yearly):
     assert total == pytest.approx({"A": 11, "B": -4, "C": 1})
 
 
+def test_node_bridge(spark, yearly):
+    classified, decomposed, _ = yearly
+    hierarchy = spark.createDataFrame(
+        [("A", "N1", "Poultry"), ("B", "N1", "Poultry")], "assortment string, node string, product_group string"
+    )
+    nodes = br.node_bridge(br.label_bridge(br.gain_loss_bridge(classified, decomposed), hierarchy))
+    spend, new, switch = (
+        "INCREMENTAL DUE TO SPENDING MORE/LESS",
+        "INCREMENTAL DUE TO NEW CUSTOMERS",
+        "SWITCHING",
+    )
+    got = {(r["node"], r["source_of_change"]): (r["n_assortments"], r["gain_loss_net"]) for r in nodes.collect()}
+    assert got == {
+        ("N1", spend): (2, pytest.approx(3.5)), ("N1", new): (2, pytest.approx(4.0)),
+        ("N1", switch): (2, pytest.approx(-0.5)),
+        ("Other", spend): (1, pytest.approx(0.5)), ("Other", switch): (1, pytest.approx(0.5)),
+    }
+    assert _by(nodes, "node", value="total_gain_loss") == pytest.approx({"N1": 7.0, "Other": 1.0})
+
+
+def test_depth_bands(spark):
+    depths = [0.0, 0.099, 0.1, 0.15, 0.3, 0.299999, 0.33, 0.5]
+    df = spark.createDataFrame([(d,) for d in depths], "depth double")
+    bands = [r[0] for r in df.select(pr.depth_band("depth")).collect()]
+    assert bands == [0, 10, 10, 10, 30, 30, 30, 50]
+    labelled = spark.createDataFrame(
+        [
+            ("k1", 1, "Fam-On Promo week", "C", D(2022, 3, 9), 2.0, "N2", "Red meat", 0.25),
+            ("k2", 1, "Fam-On Promo week", "C", D(2022, 3, 9), 1.0, "N2", "Red meat", 0.25),
+            ("k1", 2, "Fam-On Promo week", "D", D(2022, 4, 9), -1.0, "N2", "Red meat", 0.2),
+            ("k3", 3, "Fam-On Promo week", None, D(2022, 5, 9), 0.0, "Other", "Other", 0.3),
+            ("k3", 4, "Fam-On Promo week", "C", D(2022, 6, 9), 4.0, "N2", "Red meat", 0.3),
+        ],
+        "customer_id string, offer_id long, promoted_label string, source_assortment string, launch_date date, "
+        "flow double, source_node string, source_product_group string, depth double",
+    )
+    got = {
+        r["depth_band_pct"]: (r["n_offers"], r["n_pairs"], r["total_flow"], r["flow_per_offer"])
+        for r in pr.offer_depth_bands(labelled).collect()
+    }
+    assert got == {20: (2, 3, pytest.approx(2.0), pytest.approx(1.0)), 30: (1, 1, pytest.approx(4.0), pytest.approx(4.0))}
+
+
 def _promo_inputs(spark, promo_end):
     plan = spark.createDataFrame(
         [("100-EA", "F1", "Fam", D(2022, 3, 9), promo_end, 0.25, "N", 1)], PROMO_PLAN
