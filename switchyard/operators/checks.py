@@ -6,9 +6,11 @@ a table and watched; :func:`require_unique_articles` stops a run outright.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from switchyard.functions.sweep import prior_max_and_next
+
 
 class CatalogError(ValueError):
     """The article catalogue cannot be used as a lookup."""
@@ -75,21 +77,19 @@ def interval_issues(history: DataFrame, source: str, segment_col: str) -> DataFr
     Overlap is found with a sweep over each customer's intervals sorted by
     start: an interval overlaps an earlier-starting one when the latest end
     before it reaches its start, and a later-starting one when the next start
-    falls before its end.  Windows stay within one customer's history and no
-    pairs are formed.
+    falls before its end.  No pairs are formed, and the sweep is spread over
+    range partitions, so a customer with a huge history is not one task.
     """
     iv = history.select(
         "customer_id", F.col(segment_col).alias("segment"), "valid_from", "valid_to"
     ).distinct()
     empty = iv.filter(F.col("valid_from") > F.col("valid_to")).select("*", F.lit("empty").alias("issue"))
     real = iv.filter(F.col("valid_from") <= F.col("valid_to"))
-    order = Window.partitionBy("customer_id").orderBy("valid_from", "valid_to", "segment")
-    prev_end = F.max("valid_to").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    next_start = F.lead("valid_from").over(order)
+    swept = prior_max_and_next(
+        real, ["customer_id"], ["valid_from", "valid_to", "segment"], "valid_to", "valid_from", "_prev_end", "_next_start"
+    )
     overlap = (
-        real.withColumn("_prev_end", prev_end)
-        .withColumn("_next_start", next_start)
-        .filter((F.col("_prev_end") >= F.col("valid_from")) | (F.col("_next_start") <= F.col("valid_to")))
+        swept.filter((F.col("_prev_end") >= F.col("valid_from")) | (F.col("_next_start") <= F.col("valid_to")))
         .select("customer_id", "segment", "valid_from", "valid_to", F.lit("overlap").alias("issue"))
     )
     return empty.unionByName(overlap).select(

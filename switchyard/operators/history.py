@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from switchyard.functions.joins import broadcast_if_bounded
+from switchyard.functions.sweep import prior_max_and_next
 
 UNSEGMENTED_GROUP = "Unsegmented_group"
 NO_SEGMENT = "NO SEGMENT"
@@ -21,19 +22,27 @@ def snapshots_to_intervals(
     there is none; codes sharing a date share the end.  The banner's group
     name is attached, 'Unsegmented_group' when it has none.
 
-    The next later date is a range-frame minimum over the customer's own
-    snapshots (days as integers, frame starting one day later), so no join
-    back is needed and each window partition is one customer's history.
+    The next later date is the following row among the customer's distinct
+    snapshot dates, found by a sweep spread over range partitions (a customer
+    with a huge history is not one task), and joined back on (customer, date).
     """
     distinct = snapshots.select("customer_id", "needs_code", "snapshot_date").distinct()
-    day = F.unix_date("snapshot_date")
-    later = Window.partitionBy("customer_id").orderBy(day).rangeBetween(1, Window.unboundedFollowing)
-    nxt = F.min("snapshot_date").over(later)
+    dates = prior_max_and_next(
+        snapshots.select("customer_id", "snapshot_date").distinct(),
+        ["customer_id"],
+        ["snapshot_date"],
+        "snapshot_date",
+        "snapshot_date",
+        "_unused",
+        "_next_date",
+    ).drop("_unused")
+    nxt = F.col("_next_date")
     groups = broadcast_if_bounded(
         names.filter(F.col("banner") == banner).select("needs_code", "needs_group").distinct()
     )
     return (
-        distinct.select(
+        distinct.join(dates, ["customer_id", "snapshot_date"])
+        .select(
             "customer_id",
             "needs_code",
             F.col("snapshot_date").alias("valid_after"),
