@@ -246,34 +246,26 @@ def promo_pre_post_volume(
 
 def promo_switching_pairs(decomposed: DataFrame, suffix: str = PROMO_SUFFIX) -> DataFrame:
     """Flow into each promoted label from every other assortment of the same
-    known customer, launch date and offer.  Each target has at most one row
-    per assortment of its scope, so the join is linear in the input."""
-    from switchyard.operators.switching import pair_flow
+    known customer, launch date and offer.  Partners are gathered inside the
+    scope's window partition (see :mod:`switchyard.operators.switching`), so
+    the output is linear in the input times the assortments of a scope."""
+    from switchyard.operators.switching import pair_flow, scope_partners
 
     scope = ["customer_id", "launch_date", "offer_id"]
-    t = decomposed.filter(F.col("assortment").contains(suffix)).select(
-        *[F.col(k).alias(f"t_{k}") for k in scope],
+    fields = {"assortment": "source_assortment", "switch": "source_switch", "switch_total": "source_switch_total"}
+    targets = scope_partners(decomposed, scope, fields, F.col("assortment").contains(suffix))
+    source_switch = F.col("_partner.source_switch")
+    source_total = F.col("_partner.source_switch_total")
+    return targets.select(
+        "customer_id",
+        "offer_id",
         F.col("assortment").alias("promoted_label"),
+        F.col("_partner.source_assortment").alias("source_assortment"),
+        "launch_date",
         F.col("switch").alias("target_switch"),
-    )
-    s = decomposed.select(
-        *[F.col(k).alias(f"s_{k}") for k in scope],
-        F.col("assortment").alias("source_assortment"),
-        F.col("switch").alias("source_switch"),
-        F.col("switch_total").alias("source_switch_total"),
-    )
-    cond = [F.col(f"t_{k}") == F.col(f"s_{k}") for k in scope]
-    cond.append(F.col("promoted_label") != F.col("source_assortment"))
-    return t.join(s, cond, "left").select(
-        F.col("t_customer_id").alias("customer_id"),
-        F.col("t_offer_id").alias("offer_id"),
-        "promoted_label",
-        "source_assortment",
-        F.col("t_launch_date").alias("launch_date"),
-        "target_switch",
-        "source_switch",
-        "source_switch_total",
-        pair_flow(F.col("target_switch"), F.col("source_switch"), F.col("source_switch_total")).alias("flow"),
+        source_switch.alias("source_switch"),
+        source_total.alias("source_switch_total"),
+        pair_flow(F.col("switch"), source_switch, source_total).alias("flow"),
     )
 
 

@@ -2,10 +2,16 @@
 
 For two assortments i and j of one scope whose switches have opposite signs,
 flow(i <- j) = |switch_j| x switch_i / W; it is positive when i gained from j
-and flow(j <- i) = -flow(i <- j).  Pairing is a self-join of the decomposed
-table on the scope: a scope holds one customer's assortments, so each key
-joins at most (number of assortments)^2 rows however large the data grows.
-NULL customers never match (plain equality), so they get no partners.
+and flow(j <- i) = -flow(i <- j).
+
+Pairs are formed inside each scope's window partition: the decomposition has
+already clustered the rows on the scope, so a window on the same keys gathers
+the scope's other assortments into an array without another shuffle, and the
+array is exploded into one row per partner.  A scope holds one customer's
+assortments, so the array is bounded by the number of assortments however
+large the data grows, and the upstream plan runs once (a self-join would scan
+and aggregate the sales twice).  NULL customers never match, so they get no
+partners.
 """
 
 from __future__ import annotations
@@ -16,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from switchyard.functions.joins import broadcast_if_bounded
-from switchyard.functions.numeric import exact_sum
+from switchyard.functions.numeric import MEASURE_TYPE
 from switchyard.operators.labels import OTHER
 from switchyard.operators.lifecycle import YEARLY_SCOPE
 
@@ -28,37 +34,44 @@ def pair_flow(target_switch: Column, source_switch: Column, switch_total: Column
     ).otherwise(F.lit(0.0))
 
 
-def _pair_join(
-    targets: DataFrame, sources: DataFrame, scope: Sequence[str]
+def scope_partners(
+    decomposed: DataFrame,
+    scope: Sequence[str],
+    fields: dict[str, str],
+    targets: Column | None = None,
+    target_col: str = "assortment",
 ) -> DataFrame:
-    """Left join of target rows to the other assortments of the same scope."""
-    cond = [F.col(f"t_{k}") == F.col(f"s_{k}") for k in scope]
-    cond.append(F.col("target_assortment") != F.col("source_assortment"))
-    return targets.join(sources, cond, "left")
+    """Each target row (all rows, or those matching ``targets``) with
+    ``_partner``: one other row of the same scope (its columns renamed by
+    ``fields``, source name -> field), or NULL when the scope has no other
+    assortment or the customer is NULL.  One row per partner."""
+    gathered = F.collect_list(F.struct(*[F.col(c).alias(a) for c, a in fields.items()])).over(
+        Window.partitionBy(*scope)
+    )
+    rows = decomposed.withColumn("_partners", gathered)
+    if targets is not None:
+        rows = rows.filter(targets)
+    target = F.col(target_col)
+    known = F.col("customer_id").isNotNull()
+    key = fields[target_col]
+    others = F.filter(F.col("_partners"), lambda p: known & (p[key] != target))
+    return rows.withColumn("_partner", F.explode_outer(others)).drop("_partners")
 
 
 def switching_pairs(decomposed: DataFrame, scope: Sequence[str] = YEARLY_SCOPE) -> DataFrame:
     """One row per ordered pair of different assortments of a known customer,
     zero flows kept; a row without partner gives a NULL source and flow 0."""
-    t = decomposed.select(
-        *[F.col(k).alias(f"t_{k}") for k in scope],
-        F.col("assortment").alias("target_assortment"),
-        F.col("switch").alias("_t_switch"),
-        F.col("switch_total").alias("_t_total"),
-    )
-    s = decomposed.select(
-        *[F.col(k).alias(f"s_{k}") for k in scope],
-        F.col("assortment").alias("source_assortment"),
-        F.col("switch").alias("_s_switch"),
+    paired = scope_partners(
+        decomposed, scope, {"assortment": "source_assortment", "switch": "source_switch"}
     )
-    flow = pair_flow(F.col("_t_switch"), F.col("_s_switch"), F.col("_t_total"))
-    extra = [F.col(f"t_{k}").alias(k) for k in scope if k not in ("customer_id", "launch_date")]
-    return _pair_join(t, s, scope).select(
-        F.col("t_customer_id").alias("customer_id"),
-        F.col("t_launch_date").alias("launch_date"),
+    flow = pair_flow(F.col("switch"), F.col("_partner.source_switch"), F.col("switch_total"))
+    extra = [k for k in scope if k not in ("customer_id", "launch_date")]
+    return paired.select(
+        "customer_id",
+        "launch_date",
         *extra,
-        "target_assortment",
-        "source_assortment",
+        F.col("assortment").alias("target_assortment"),
+        F.col("_partner.source_assortment").alias("source_assortment"),
         flow.alias("flow"),
     )
 
@@ -93,27 +106,55 @@ def label_pairs(pairs: DataFrame, hierarchy: DataFrame) -> DataFrame:
     )
 
 
-def assortment_switching_matrix(labelled: DataFrame) -> DataFrame:
-    """Net flow per target x source assortment, with both ends' labels."""
-    keys = [
+def flow_sums(pairs: DataFrame, hierarchy: DataFrame) -> DataFrame:
+    """Net flow per target x source assortment, kept as an exact decimal
+    (``_net``), with both ends' node and product group ('Other' if missing).
+
+    Pairs (labelled or not) are summed on the two assortment names first -
+    at most (number of assortments)^2 rows, combined map-side - and only
+    that small table is labelled.  Labels depend on the assortment alone, so
+    the groups are those of the labelled pairs; decimal sums are exact, so
+    every roll-up of ``_net`` equals summing the pairs directly."""
+    sums = pairs.groupBy("target_assortment", "source_assortment").agg(
+        F.sum(F.col("flow").cast(MEASURE_TYPE)).alias("_net")
+    )
+    out = sums.join(hierarchy_labels(hierarchy, "target"), "target_assortment", "left").join(
+        hierarchy_labels(hierarchy, "source"), "source_assortment", "left"
+    )
+    fill = {c: OTHER for c in ["target_node", "target_product_group", "source_node", "source_product_group"]}
+    return out.na.fill(fill).select(
+        "target_assortment",
+        "target_node",
+        "target_product_group",
+        "source_assortment",
+        "source_node",
+        "source_product_group",
+        "_net",
+    )
+
+
+def assortment_switching_matrix(flows: DataFrame) -> DataFrame:
+    """Net flow per target x source assortment, with both ends' labels
+    (``flows`` from :func:`flow_sums`)."""
+    return flows.select(
         "target_assortment",
         "target_node",
         "target_product_group",
         "source_assortment",
         "source_node",
         "source_product_group",
-    ]
-    return labelled.groupBy(*keys).agg(exact_sum("flow").alias("net_flow"))
+        F.col("_net").cast("double").alias("net_flow"),
+    )
 
 
-def node_switching_matrix(labelled: DataFrame) -> DataFrame:
+def node_switching_matrix(flows: DataFrame) -> DataFrame:
     """Net flow per (node, product group) x (node, product group)."""
     keys = ["target_node", "target_product_group", "source_node", "source_product_group"]
-    return labelled.groupBy(*keys).agg(exact_sum("flow").alias("net_flow"))
+    return flows.groupBy(*keys).agg(F.sum("_net").cast("double").alias("net_flow"))
 
 
 def top_switch_in(
-    labelled: DataFrame,
+    flows: DataFrame,
     target_group: str = "Poultry",
     source_groups: Sequence[str] = ("Red meat", "Poultry"),
     min_flow: float = 20000.0,
@@ -121,7 +162,7 @@ def top_switch_in(
     """Targets of ``target_group`` whose net inflow from each source group is
     strictly above ``min_flow``, ranked within node (ties by assortment)."""
     agg = (
-        labelled.filter(
+        flows.filter(
             (F.col("target_product_group") == target_group)
             & F.col("source_product_group").isin(*source_groups)
         )
@@ -131,7 +172,7 @@ def top_switch_in(
             "target_node",
             "target_product_group",
         )
-        .agg(exact_sum("flow").alias("net_flow"))
+        .agg(F.sum("_net").cast("double").alias("net_flow"))
         .filter(F.col("net_flow") > F.lit(float(min_flow)))
     )
     w = Window.partitionBy("source_group", "target_node").orderBy(

@@ -123,16 +123,22 @@ def label_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return _labelled(_decomposed(_classified(t)), t.assortment_hierarchy)
 
 
+def _flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Net flow per target x source assortment, summed before labelling."""
+    t = Tables(spark, data_dir)
+    return sw.flow_sums(sw.switching_pairs(_decomposed(_classified(t))), t.assortment_hierarchy)
+
+
 def assortment_switching_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sw.assortment_switching_matrix(label_pairs(spark, data_dir))
+    return sw.assortment_switching_matrix(_flows(spark, data_dir))
 
 
 def node_switching_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sw.node_switching_matrix(label_pairs(spark, data_dir))
+    return sw.node_switching_matrix(_flows(spark, data_dir))
 
 
 def top_switch_in(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sw.top_switch_in(label_pairs(spark, data_dir))
+    return sw.top_switch_in(_flows(spark, data_dir))
 
 
 def ranked_switching_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,8 +188,9 @@ def gain_loss_yearly_job(spark: SparkSession, data_dir: str, out_dir: str | None
     classified = write_table(_classified(t), f"{out}/classified")
     decomposed = write_table(_decomposed(classified), f"{out}/decomposed")
     labelled = write_table(_labelled(decomposed, t.assortment_hierarchy), f"{out}/labelled_pairs")
-    write_table(sw.assortment_switching_matrix(labelled), f"{out}/assortment_matrix")
-    write_table(sw.node_switching_matrix(labelled), f"{out}/node_matrix")
+    flows = sw.flow_sums(labelled, t.assortment_hierarchy)
+    write_table(sw.assortment_switching_matrix(flows), f"{out}/assortment_matrix")
+    write_table(sw.node_switching_matrix(flows), f"{out}/node_matrix")
     bridge = write_table(_bridge(classified, decomposed, t.assortment_hierarchy), f"{out}/bridge")
     write_table(br.gain_loss_report(bridge), f"{out}/bridge_report")
     return bridge

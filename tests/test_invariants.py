@@ -77,8 +77,27 @@ def test_node_matrix_diagonal_is_zero(random_scopes, spark):
         [("A", "n1", "Poultry"), ("B", "n1", "Poultry"), ("C", "n2", "Red meat"), ("D", "n2", None)],
         "assortment string, node string, product_group string",
     )
-    matrix = sw.node_switching_matrix(sw.label_pairs(pairs, hierarchy))
+    matrix = sw.node_switching_matrix(sw.flow_sums(pairs, hierarchy))
     for r in matrix.collect():
         same = (r["target_node"], r["target_product_group"]) == (r["source_node"], r["source_product_group"])
         if same and r["target_node"] != "Other":
             assert r["net_flow"] == pytest.approx(0.0, abs=1e-9)
+
+
+def test_matrices_from_pairs_equal_sums_of_labelled_pairs(random_scopes, spark):
+    _, _, pairs = random_scopes
+    hierarchy = spark.createDataFrame(
+        [("A", "n1", "Poultry"), ("B", "n1", "Poultry"), ("C", "n2", "Red meat"), ("D", "n2", None)],
+        "assortment string, node string, product_group string",
+    )
+    labelled = sw.label_pairs(pairs, hierarchy).collect()
+    keys = ["target_node", "target_product_group", "source_node", "source_product_group"]
+    want = defaultdict(float)
+    for r in labelled:
+        want[tuple(r[k] for k in keys)] += r["flow"]
+    got = {tuple(r[k] for k in keys): r["net_flow"] for r in sw.node_switching_matrix(sw.flow_sums(pairs, hierarchy)).collect()}
+    # each flow is summed rounded to nine places, so many rows may drift by a few 1e-9
+    assert got == pytest.approx(dict(want), abs=1e-7)
+    from_labelled = sw.assortment_switching_matrix(sw.flow_sums(sw.label_pairs(pairs, hierarchy), hierarchy))
+    from_pairs = sw.assortment_switching_matrix(sw.flow_sums(pairs, hierarchy))
+    assert {tuple(r) for r in from_labelled.collect()} == {tuple(r) for r in from_pairs.collect()}
