@@ -118,6 +118,12 @@ def segment_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return tr.segment_transitions(customer_segments(spark, data_dir))
 
 
+def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many customers moved from each grid segment last year to each
+    segment this year, and the share of the starting segment."""
+    return tr.segment_migration(segment_transitions(spark, data_dir))
+
+
 def tier_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     return tr.tier_movements(customer_segments(spark, data_dir))
 

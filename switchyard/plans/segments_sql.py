@@ -224,6 +224,14 @@ SELECT ly.customer_id, ly.segment AS segment_before, ty.segment AS segment_after
 FROM ly JOIN ty ON ly.customer_id = ty.customer_id
 """
 
+SEGMENT_MIGRATION_SQL = SEGMENT_STEPS + """
+SELECT segment_before, segment_after, n_customers,
+       CAST(n_customers AS DOUBLE) / CAST(SUM(n_customers) OVER (PARTITION BY segment_before) AS DOUBLE)
+           AS share_of_before
+FROM (SELECT ly.segment AS segment_before, ty.segment AS segment_after, count(*) AS n_customers
+      FROM ly JOIN ty ON ly.customer_id = ty.customer_id GROUP BY ALL)
+"""
+
 SEGMENTATION_YEARLY_JOB_SQL = SEGMENT_STEPS + "SELECT * FROM movements"
 
 UPGRADE_RATES_SQL = _rates("a_up = 1")
@@ -371,6 +379,7 @@ ORACLES = {
     "segment_crosscheck": SEGMENT_CROSSCHECK_SQL,
     "zero_volume_customers": ZERO_VOLUME_CUSTOMERS_SQL,
     "segment_transitions": SEGMENT_TRANSITIONS_SQL,
+    "segment_migration": SEGMENT_MIGRATION_SQL,
     "segmentation_yearly_job": SEGMENTATION_YEARLY_JOB_SQL,
     "tier_movements": SEGMENTATION_YEARLY_JOB_SQL,
     "upgrade_rates": UPGRADE_RATES_SQL,

@@ -345,3 +345,24 @@ def test_intervals_and_profile(spark):
     two = snaps.unionByName(spark.createDataFrame([(7, "w", D(2022, 1, 4))], snaps.schema))
     profile = hi.profile_as_of(customers, price, life, hi.snapshots_to_intervals(two, names), D(2022, 3, 22))
     assert profile.count() == 2
+
+
+def test_segment_migration(spark):
+    transitions = spark.createDataFrame(
+        [
+            ("c1", "OCCASIONAL CONSUMERS", "OCCASIONAL CONSUMERS"),
+            ("c2", "OCCASIONAL CONSUMERS", "HIGH RED MEAT - LOW POULTRY"),
+            ("c3", "OCCASIONAL CONSUMERS", "HIGH RED MEAT - LOW POULTRY"),
+            ("c4", "HIGH RED MEAT - LOW POULTRY", "OCCASIONAL CONSUMERS"),
+        ],
+        "customer_id string, segment_before string, segment_after string",
+    )
+    got = {
+        (r["segment_before"], r["segment_after"]): (r["n_customers"], r["share_of_before"])
+        for r in tr.segment_migration(transitions).collect()
+    }
+    assert got == {
+        ("OCCASIONAL CONSUMERS", "OCCASIONAL CONSUMERS"): (1, pytest.approx(1 / 3)),
+        ("OCCASIONAL CONSUMERS", "HIGH RED MEAT - LOW POULTRY"): (2, pytest.approx(2 / 3)),
+        ("HIGH RED MEAT - LOW POULTRY", "OCCASIONAL CONSUMERS"): (1, pytest.approx(1.0)),
+    }
