@@ -102,46 +102,74 @@ def non_negative_least_squares(a: np.ndarray, b: np.ndarray, steps: int = 400) -
     return x
 
 
+class Shelf:
+    """Numbers filed under a size, with the nearest used size found by bit arithmetic."""
+
+    def __init__(self) -> None:
+        self.filed: dict[int, list[int]] = {}
+        self.used = 0
+
+    def put(self, size: int, number: int) -> None:
+        self.filed.setdefault(size, []).append(number)
+        self.used |= 1 << size
+
+    def take(self, size: int) -> int:
+        own = self.filed[size]
+        number = own.pop()
+        if not own:
+            self.used ^= 1 << size
+        return number
+
+    def largest(self, most: int) -> int:
+        """The largest used size up to ``most``, or -1."""
+        return (self.used & ((2 << most) - 1)).bit_length() - 1
+
+    def smallest(self, least: int) -> int:
+        """The smallest used size from ``least``, or -1."""
+        above = self.used >> least
+        return least + (above & -above).bit_length() - 1 if above else -1
+
+
 def assign(lengths: np.ndarray, capacity: int = CAPACITY, grid: int = GRID) -> np.ndarray:
-    """A sequence number for each piece; no sequence exceeds the capacity."""
-    bins = np.ceil(lengths * grid / capacity).astype(np.int64)
-    by_length = np.argsort(-lengths, kind="stable")
-    waiting = [by_length[bins[by_length] == k].tolist() for k in range(grid + 1)]  # the shortest is taken first
+    """A sequence number for each piece; no sequence exceeds the capacity.
+
+    The last place of a pattern takes the longest piece that really fits, and
+    so does any room left then, which makes good the rounding of the lengths."""
+    bins = -(-lengths * grid // capacity)
     table = patterns(grid)
     histogram = np.bincount(bins, minlength=grid + 1).astype(float)
     weight = np.arange(grid + 1) / grid  # a long piece left over costs more than a short one
-    repeats = np.rint(non_negative_least_squares(table * weight[:, None], histogram * weight)).astype(int)
-
-    sequence = np.zeros(len(lengths), np.int64)
-    space: list[int] = []
-    rooms: dict[int, list[int]] = {}
-    for column in np.flatnonzero(repeats).tolist():
-        sizes = np.repeat(np.arange(grid + 1), table[:, column].astype(int)).tolist()
+    repeats = non_negative_least_squares(table * weight[:, None], histogram * weight)
+    rounded_up = max(int(bins.sum()) * capacity / grid, 1)
+    repeats = np.rint(repeats * lengths.sum() / rounded_up).astype(int)
+
+    waiting = Shelf()
+    for piece, length in enumerate(lengths.tolist()):
+        waiting.put(length, piece)
+    sequence, rooms, opened = np.zeros(len(lengths), np.int64), Shelf(), 0
+    widest = [np.repeat(np.arange(grid + 1), column.astype(int))[::-1].tolist() for column in table.T]
+    for column in sorted(np.flatnonzero(repeats).tolist(), key=lambda c: widest[c], reverse=True):
+        *sizes, _ = widest[column]
         for _ in range(repeats[column]):
-            taken = [waiting[size].pop() for size in sizes if waiting[size]]
-            if taken:
-                sequence[taken] = len(space)
-                space.append(capacity - int(lengths[taken].sum()))
-    for number, room in enumerate(space):
-        rooms.setdefault(room, []).append(number)
-    open_rooms = sum(1 << room for room in rooms)
-    for piece in sorted((p for left in waiting for p in left), key=lambda p: -lengths[p]):
-        length = int(lengths[piece])
-        fits = open_rooms >> length
-        if fits:
-            room = length + (fits & -fits).bit_length() - 1
-            number = rooms[room].pop()
-            if not rooms[room]:
-                open_rooms ^= 1 << room
+            room = capacity
+            for size in sizes:
+                if (length := waiting.largest(min(room, size * capacity // grid))) > 0:
+                    sequence[waiting.take(length)] = opened
+                    room -= length
+            while (length := waiting.largest(room)) > 0:
+                sequence[waiting.take(length)] = opened
+                room -= length
+            if room < capacity:
+                rooms.put(room, opened)
+                opened += 1
+    while (length := waiting.largest(capacity)) > 0:
+        room = rooms.smallest(length)
+        if room < 0:
+            room, number, opened = capacity, opened, opened + 1
         else:
-            room, number = capacity, len(space)
-            space.append(capacity)
-        sequence[piece] = number
-        left = room - length
-        if not rooms.get(left):
-            rooms[left] = []
-            open_rooms |= 1 << left
-        rooms[left].append(number)
+            number = rooms.take(room)
+        sequence[waiting.take(length)] = number
+        rooms.put(room - length, number)
     return sequence
 
 
