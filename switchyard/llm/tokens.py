@@ -97,7 +97,8 @@ class TextEncoder:
         self.words = regex.compile(pattern).findall
         self.pieces = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+").findall
         self.token_bytes = {i: bytes(alphabet[c] for c in t) for t, i in vocabulary.items() if not self.end}
-        self.token_bytes |= {t["id"]: t["content"].encode() for t in spec["added_tokens"]}
+        self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+        self.token_bytes |= {i: t.encode() for t, i in self.special.items()}
         self.max_pieces = max_pieces
         self.known: dict[str, bytes] = {}
 
@@ -227,9 +228,12 @@ class TextEncoder:
                 ranks[each, before] = np.where(at > 0, left, ranks[each, before])
         return result[np.arange(result.shape[1]) < lengths[:, None]], lengths
 
-    def decode(self, ids: np.ndarray) -> str:
-        """Text of byte-level ids, special tokens included."""
-        return b"".join(map(self.token_bytes.__getitem__, ids.tolist())).decode("utf-8", "replace")
+    def encode_text(self, text: str) -> np.ndarray:
+        return next(self.encode(pa.array([text], pa.string())))[1]
+
+    def decode_bytes(self, ids: np.ndarray) -> bytes:
+        """UTF-8 text of byte-level ids, special tokens included."""
+        return b"".join(map(self.token_bytes.__getitem__, ids.tolist()))
 
 
 _encoders: dict[str, TextEncoder] = {}
