@@ -4,8 +4,8 @@ Floating-point sums depend on the order in which Spark's partial aggregates
 meet, so the same job can print different last digits on each run or cluster.
 Measures are therefore summed as fixed-point decimals (nine places, exact for
 kilograms and money) and turned back into doubles once, which makes every sum
-independent of partitioning.  The decimal stays in Spark's compact long form
-while partial sums are below 10^9, so the cost over a double sum is small.
+independent of partitioning.  The type is wide enough for totals of a whole
+corpus of sales, not only for single lines.
 """
 
 from __future__ import annotations
@@ -15,7 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Nine decimal places: grams are three, money two; the rest absorbs rounding.
-MEASURE_TYPE = T.DecimalType(18, 9)
+# Totals are summed again in later steps, so the type holds values up to 10^19.
+MEASURE_TYPE = T.DecimalType(28, 9)
+
+# Places of a mean: equal values then have exactly that value as their mean.
+MEAN_PLACES = 12
 
 # Results closer to zero than this are cancellation noise and shown as 0.
 ZERO_TOLERANCE = 1e-9
@@ -34,8 +38,9 @@ def exact_sum(c: str | Column) -> Column:
 
 
 def exact_mean(c: str | Column) -> Column:
-    """Mean of the non-NULL values, built on :func:`exact_sum`."""
-    return F.try_divide(exact_sum(c), F.count(col_(c)).cast("double"))
+    """Mean of the non-NULL values, built on :func:`exact_sum` and rounded, so
+    that the mean of equal values is that value and ties are seen as such."""
+    return F.round(F.try_divide(exact_sum(c), F.count(col_(c)).cast("double")), MEAN_PLACES)
 
 
 def snap_zero(c: str | Column, tol: float = ZERO_TOLERANCE) -> Column:

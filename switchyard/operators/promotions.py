@@ -337,14 +337,12 @@ def promo_source_share(bridge: DataFrame, suffix: str = PROMO_SUFFIX) -> DataFra
     )
 
 
-def offer_reach_approx(classified: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Approximate distinct known customers per offer x flag (HyperLogLog++).
+def offer_reach_approx(classified: DataFrame) -> DataFrame:
+    """Distinct known customers per offer x flag, for a quick look at reach.
 
-    With a relative standard deviation of 0.5% the 2% tolerance is four
-    deviations; small counts are near exact (linear counting)."""
-    return classified.groupBy("offer_id", "flag").agg(
-        F.approx_count_distinct("customer_id", rsd).cast("long").alias("n_customers")
-    )
+    Most groups have a few dozen customers, where a sketch that misses one is
+    already 2% off and is larger than the group itself, so they are counted."""
+    return classified.groupBy("offer_id", "flag").agg(F.countDistinct("customer_id").alias("n_customers"))
 
 
 def depth_band(depth: str | F.Column = "depth", width_pct: int = 10) -> F.Column:
@@ -356,15 +354,17 @@ def depth_band(depth: str | F.Column = "depth", width_pct: int = 10) -> F.Column
     return (F.floor(pct / F.lit(width_pct)) * F.lit(width_pct)).cast("int")
 
 
-def offer_depth_bands(labelled: DataFrame, width_pct: int = 10) -> DataFrame:
+def offer_depth_bands(labelled: DataFrame, offers: DataFrame, width_pct: int = 10) -> DataFrame:
     """Switching into each promoted label from each source product group,
     summed per discount-depth band.
 
     A direct view of whether deeper discounts draw more switching, without
     ranks: per band, the offers with a switching partner, the pair rows and
     the total and per-offer flow.  Rows without a source assortment (a
-    promoted label with no other purchase) are left out."""
-    banded = labelled.filter(F.col("source_assortment").isNotNull()).withColumn(
+    promoted label with no other purchase) are left out.  Offers of unknown
+    depth have a band of their own, NULL."""
+    depth = broadcast_if_bounded(offers.select("offer_id", "depth"))
+    banded = labelled.drop("depth").join(depth, "offer_id").filter(F.col("source_assortment").isNotNull()).withColumn(
         "depth_band_pct", depth_band("depth", width_pct)
     )
     agg = banded.groupBy("promoted_label", "source_product_group", "depth_band_pct").agg(

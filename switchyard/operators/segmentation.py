@@ -350,6 +350,26 @@ def coarse_segment(segment: Column) -> Column:
     )
 
 
+def consumer_type_grid(tiers: DataFrame) -> DataFrame:
+    """Seven consumer types per customer x year, and the older red meat label of each.
+
+    ``tiers`` has the percentiles p_a (poultry) and p_b (red meat).  Above the
+    low poultry level only the red meat level sets consumers apart."""
+    a, b = grid_level(F.col("p_a")), grid_level(F.col("p_b"))
+    some_poultry = F.col("p_a") >= 0.25
+    kind = (
+        F.when((a == "LOW") & (b == "LOW"), "OCCASIONAL CONSUMERS")
+        .when((a == "LOW") & (b == "MEDIUM"), "MEDIUM RED MEAT CONSUMERS")
+        .when((a == "LOW") & (b == "HIGH"), "HEAVY RED MEAT CONSUMERS")
+        .when((a == "MEDIUM") & (b == "LOW"), "MEDIUM POULTRY CONSUMERS")
+        .when((a == "HIGH") & (b == "LOW"), "HEAVY POULTRY CONSUMERS")
+        .when(some_poultry & (b == "MEDIUM"), "MEDIUM RED MEAT - MEDIUM HIGH POULTRY CONSUMER")
+        .when(some_poultry & (b == "HIGH"), "HEAVY RED MEAT - MEDIUM HIGH POULTRY CONSUMER")
+        .otherwise(NO_SEGMENT)
+    )
+    return tiers.select("customer_id", "year", kind.alias("consumer_type"), coarse_segment(kind).alias("coarse"))
+
+
 def segment_crosscheck(segments: DataFrame) -> DataFrame:
     """Distinct customers per year x coarse label x red meat tier."""
     return (

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from switchyard.functions.session import output_root
@@ -15,7 +16,8 @@ def run_dir(spark: SparkSession, job: str, data_dir: str) -> str:
 
     The folder name carries a digest of the input path so that runs over
     different inputs never mix their tables."""
-    digest = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    own = data_dir.rstrip("/") if "://" in data_dir else os.path.abspath(data_dir)
+    digest = hashlib.sha1(own.encode()).hexdigest()[:12]
     return f"{output_root(spark)}/{job}/{digest}"
 
 
@@ -31,8 +33,14 @@ def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> Da
 
 
 def read_written(spark: SparkSession, path: str) -> DataFrame | None:
-    """The table at ``path`` if a previous run finished writing it."""
+    """The table at ``path`` if a previous run finished writing it.
+
+    Spark writes ``_SUCCESS`` last; a folder without it is an unfinished table."""
+    done = spark.read.format("binaryFile").option("pathGlobFilter", "_SUCCESS")
     try:
-        return spark.read.parquet(path)
-    except Exception:  # missing or unfinished output
-        return None
+        finished = bool(done.load(path).select("path").take(1))
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+    return spark.read.parquet(path) if finished else None

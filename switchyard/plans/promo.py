@@ -144,7 +144,8 @@ def label_promo_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def offer_depth_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Switching into promoted labels per source product group and
     10-point discount band."""
-    return pr.offer_depth_bands(label_promo_pairs(spark, data_dir))
+    t, offers, _, decomposed = _chain(spark, data_dir)
+    return pr.offer_depth_bands(_labelled(decomposed, t, offers), offers)
 
 
 def promo_switching_weekly(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,9 +44,9 @@ pre_post AS (
     SELECT s.customer_id, u.assortment, 'PROTEIN UNIVERSE' AS universe, u.offer_id, u.promo_start AS launch_date,
            u.district,
            CAST(SUM(CAST(CASE WHEN s.txn_date BETWEEN u.pre_start AND u.pre_end THEN s.volume ELSE 0.0::DOUBLE END
-                         AS DECIMAL(18,9))) AS DOUBLE) AS pre_volume,
+                         AS DECIMAL(28,9))) AS DOUBLE) AS pre_volume,
            CAST(SUM(CAST(CASE WHEN s.txn_date BETWEEN u.promo_start AND u.promo_end THEN s.volume ELSE 0.0::DOUBLE END
-                         AS DECIMAL(18,9))) AS DOUBLE) AS post_volume
+                         AS DECIMAL(28,9))) AS DOUBLE) AS post_volume
     FROM txn_lines s
     JOIN universe u ON s.article_id = u.article_id AND s.district = u.district
                    AND s.txn_date BETWEEN u.pre_start AND u.promo_end
@@ -55,8 +55,8 @@ pre_post AS (
 ),
 totals AS (
     SELECT customer_id, assortment, offer_id, launch_date, district, pre_volume, post_volume,
-           CAST(SUM(CAST(pre_volume AS DECIMAL(18,9))) OVER w AS DOUBLE) AS total_pre,
-           CAST(SUM(CAST(post_volume AS DECIMAL(18,9))) OVER w AS DOUBLE) AS total_post
+           CAST(SUM(CAST(pre_volume AS DECIMAL(28,9))) OVER w AS DOUBLE) AS total_pre,
+           CAST(SUM(CAST(post_volume AS DECIMAL(28,9))) OVER w AS DOUBLE) AS total_post
     FROM pre_post WINDOW w AS (PARTITION BY customer_id, launch_date, offer_id)
 ),
 classified AS (
@@ -72,13 +72,13 @@ d1 AS (
     FROM classified WHERE flag = 'EXISTING'
 ),
 d2 AS (
-    SELECT *, CAST(SUM(CAST(change AS DECIMAL(18,9))) OVER (PARTITION BY customer_id, launch_date, offer_id) AS DOUBLE)
+    SELECT *, CAST(SUM(CAST(change AS DECIMAL(28,9))) OVER (PARTITION BY customer_id, launch_date, offer_id) AS DOUBLE)
                AS total_change
     FROM d1
 ),
 d3 AS (SELECT *, CAST(CASE WHEN change * total_change > 0 THEN 1 ELSE 0 END AS BIGINT) AS same FROM d2),
 d4 AS (
-    SELECT *, CAST(SUM(CAST(same * change AS DECIMAL(18,9))) OVER (PARTITION BY customer_id, launch_date, offer_id)
+    SELECT *, CAST(SUM(CAST(same * change AS DECIMAL(28,9))) OVER (PARTITION BY customer_id, launch_date, offer_id)
                    AS DOUBLE) AS s
     FROM d3
 ),
@@ -92,7 +92,7 @@ d7 AS (SELECT *, CASE WHEN abs(change - gain) < 1e-9 THEN 0.0::DOUBLE ELSE chang
 decomposed AS (
     SELECT customer_id, assortment, offer_id, launch_date, pre_volume, post_volume, change, total_change, same, gain,
            switch,
-           CAST(SUM(CAST(abs(switch) AS DECIMAL(18,9))) OVER (PARTITION BY customer_id, launch_date, offer_id)
+           CAST(SUM(CAST(abs(switch) AS DECIMAL(28,9))) OVER (PARTITION BY customer_id, launch_date, offer_id)
                 AS DOUBLE) / 2.0::DOUBLE AS switch_total
     FROM d7
 ),
@@ -124,11 +124,11 @@ contributions AS (
 ),
 net AS (
     SELECT assortment, offer_id, launch_date, source_of_change,
-           CAST(SUM(CAST(value AS DECIMAL(18,9))) AS DOUBLE) AS gain_loss_net
+           CAST(SUM(CAST(value AS DECIMAL(28,9))) AS DOUBLE) AS gain_loss_net
     FROM contributions GROUP BY ALL
 ),
 bridge AS (
-    SELECT *, CAST(SUM(CAST(gain_loss_net AS DECIMAL(18,9))) OVER (PARTITION BY assortment, offer_id, launch_date)
+    SELECT *, CAST(SUM(CAST(gain_loss_net AS DECIMAL(28,9))) OVER (PARTITION BY assortment, offer_id, launch_date)
                    AS DOUBLE) AS total_gain_loss
     FROM net
 ),
@@ -152,8 +152,8 @@ def _depth_correlation(rows: str, keys: str, point_keys: str, ties_average: bool
     return f"""
 , points AS (
     SELECT {point_keys},
-           CAST(SUM(CAST(depth AS DECIMAL(18,9))) AS DOUBLE) / count(depth) AS mean_depth,
-           CAST(SUM(CAST(flow AS DECIMAL(18,9))) AS DOUBLE) AS total_flow
+           round(CAST(SUM(CAST(depth AS DECIMAL(28,9))) AS DOUBLE) / count(depth), 12) AS mean_depth,
+           CAST(SUM(CAST(flow AS DECIMAL(28,9))) AS DOUBLE) AS total_flow
     FROM {rows} GROUP BY {point_keys}
 ),
 positioned AS (
@@ -163,7 +163,7 @@ SELECT {keys}, CAST(count(*) AS BIGINT) AS n,
        CASE WHEN count(*) > 1 THEN 1 - 6 * SUM(power(px - py, 2)) / (count(*) * (count(*) * count(*) - 1)) END
            AS spearman,
        covar_pop(mean_depth, total_flow) / nullif(stddev_pop(mean_depth) * stddev_pop(total_flow), 0) AS pearson,
-       CAST(SUM(CAST(total_flow AS DECIMAL(18,9))) AS DOUBLE) AS total_flow
+       CAST(SUM(CAST(total_flow AS DECIMAL(28,9))) AS DOUBLE) AS total_flow
 FROM positioned GROUP BY {keys}
 """
 
@@ -196,8 +196,8 @@ LABEL_PROMO_PAIRS_SQL = PROMO_STEPS + "SELECT * FROM labelled"
 
 PROMO_SWITCHING_WEEKLY_SQL = PROMO_STEPS + """
 SELECT promoted_label, source_assortment, launch_date, source_node, source_product_group,
-       CAST(SUM(CAST(depth AS DECIMAL(18,9))) AS DOUBLE) / count(depth) AS mean_depth,
-       CAST(SUM(CAST(flow AS DECIMAL(18,9))) AS DOUBLE) AS total_flow
+       round(CAST(SUM(CAST(depth AS DECIMAL(28,9))) AS DOUBLE) / count(depth), 12) AS mean_depth,
+       CAST(SUM(CAST(flow AS DECIMAL(28,9))) AS DOUBLE) AS total_flow
 FROM labelled GROUP BY ALL
 """
 
@@ -223,8 +223,8 @@ PROMO_GAIN_LOSS_BRIDGE_SQL = PROMO_STEPS + "SELECT * FROM bridge"
 
 PROMO_GAIN_LOSS_REPORT_SQL = PROMO_STEPS + """
 SELECT scope, assortment, source_of_change, launch_date, offer_id,
-       CAST(SUM(CAST(gain_loss_net AS DECIMAL(18,9))) AS DOUBLE) AS gain_loss_net,
-       CAST(SUM(CAST(total_gain_loss AS DECIMAL(18,9))) AS DOUBLE) AS total_gain_loss
+       CAST(SUM(CAST(gain_loss_net AS DECIMAL(28,9))) AS DOUBLE) AS gain_loss_net,
+       CAST(SUM(CAST(total_gain_loss AS DECIMAL(28,9))) AS DOUBLE) AS total_gain_loss
 FROM (SELECT 'all' AS scope, * FROM bridge
       UNION ALL
       SELECT 'promoted' AS scope, * FROM bridge WHERE assortment LIKE '%-On Promo week%')
@@ -234,31 +234,31 @@ GROUP BY ALL
 PROMO_VOLUME_CHANGE_SQL = PROMO_STEPS + """
 SELECT assortment, offer_id, pre_volume, post_volume, post_volume / nullif(pre_volume, 0) - 1 AS pct_change
 FROM (SELECT assortment, offer_id,
-             CAST(SUM(CAST(pre_volume AS DECIMAL(18,9))) AS DOUBLE) AS pre_volume,
-             CAST(SUM(CAST(post_volume AS DECIMAL(18,9))) AS DOUBLE) AS post_volume
+             CAST(SUM(CAST(pre_volume AS DECIMAL(28,9))) AS DOUBLE) AS pre_volume,
+             CAST(SUM(CAST(post_volume AS DECIMAL(28,9))) AS DOUBLE) AS post_volume
       FROM classified GROUP BY ALL)
 """
 
 OFFER_DEPTH_BANDS_SQL = PROMO_STEPS + """
 SELECT promoted_label, source_product_group, depth_band_pct,
        count(DISTINCT offer_id) AS n_offers, count(*) AS n_pairs,
-       CAST(SUM(CAST(flow AS DECIMAL(18,9))) AS DOUBLE) AS total_flow,
-       CAST(SUM(CAST(flow AS DECIMAL(18,9))) AS DOUBLE) / count(DISTINCT offer_id) AS flow_per_offer
-FROM (SELECT *, CAST(floor(CAST(round(depth * 100.0) AS INTEGER) / 10) * 10 AS INTEGER) AS depth_band_pct
-      FROM labelled WHERE source_assortment IS NOT NULL)
+       CAST(SUM(CAST(flow AS DECIMAL(28,9))) AS DOUBLE) AS total_flow,
+       CAST(SUM(CAST(flow AS DECIMAL(28,9))) AS DOUBLE) / count(DISTINCT offer_id) AS flow_per_offer
+FROM (SELECT l.*, CAST(floor(CAST(round(o.depth * 100.0) AS INTEGER) / 10) * 10 AS INTEGER) AS depth_band_pct
+      FROM labelled l JOIN offers o USING (offer_id) WHERE source_assortment IS NOT NULL)
 GROUP BY ALL
 """
 
 PROMO_SWITCHING_JOB_SQL = PROMO_STEPS + """
 , share AS (
     SELECT assortment AS promoted_label, source_of_change,
-           CAST(SUM(CAST(gain_loss_net AS DECIMAL(18,9))) AS DOUBLE) AS gain_loss_net,
-           CAST(SUM(CAST(total_gain_loss AS DECIMAL(18,9))) AS DOUBLE) AS total_gain_loss
+           CAST(SUM(CAST(gain_loss_net AS DECIMAL(28,9))) AS DOUBLE) AS gain_loss_net,
+           CAST(SUM(CAST(total_gain_loss AS DECIMAL(28,9))) AS DOUBLE) AS total_gain_loss
     FROM bridge WHERE assortment LIKE '%-On Promo week%' GROUP BY ALL
 )
 SELECT promoted_label, source_of_change, gain_loss_net, total_gain_loss,
        total_gain_loss / nullif(total_gain_loss, 0) AS proportion,
-       gain_loss_net / nullif(CAST(SUM(CAST(gain_loss_net AS DECIMAL(18,9))) OVER (PARTITION BY promoted_label)
+       gain_loss_net / nullif(CAST(SUM(CAST(gain_loss_net AS DECIMAL(28,9))) OVER (PARTITION BY promoted_label)
                                    AS DOUBLE), 0) AS share_of_total
 FROM share
 """

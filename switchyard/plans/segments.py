@@ -102,6 +102,10 @@ def customer_percentile_lookup(spark: SparkSession, data_dir: str, customer_id:
     return sg.customer_percentile_lookup(rank_customers(spark, data_dir), customer_id, "LY")
 
 
+def consumer_type_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sg.consumer_type_grid(percentile_tiers(spark, data_dir))
+
+
 def segment_crosscheck(spark: SparkSession, data_dir: str) -> DataFrame:
     return sg.segment_crosscheck(customer_segments(spark, data_dir))
 

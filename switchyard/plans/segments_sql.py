@@ -23,9 +23,9 @@ WITH base AS (
            CASE WHEN b.txn_date BETWEEN DATE '2020-09-21' AND DATE '2021-09-21' THEN 'LY'
                 WHEN b.txn_date BETWEEN DATE '2021-09-20' AND DATE '2022-09-20' THEN 'TY'
                 ELSE 'ERROR' END AS year,
-           CAST(SUM(CAST(b.amount AS DECIMAL(18,9))) AS DOUBLE) AS amount,
-           CAST(SUM(CAST(b.volume AS DECIMAL(18,9))) AS DOUBLE) AS volume,
-           CAST(SUM(CAST(b.quantity AS DECIMAL(18,9))) AS DOUBLE) AS quantity
+           CAST(SUM(CAST(b.amount AS DECIMAL(28,9))) AS DOUBLE) AS amount,
+           CAST(SUM(CAST(b.volume AS DECIMAL(28,9))) AS DOUBLE) AS volume,
+           CAST(SUM(CAST(b.quantity AS DECIMAL(28,9))) AS DOUBLE) AS quantity
     FROM basket_lines b
     JOIN article_assortment a ON b.article_id = a.article_id
     LEFT JOIN assortment_hierarchy h ON a.assortment = h.assortment
@@ -35,11 +35,11 @@ WITH base AS (
 ),
 category_pivot AS (
     SELECT customer_id, year,
-           CAST(SUM(CAST(CASE WHEN category = 'POULTRY' THEN volume ELSE 0.0::DOUBLE END AS DECIMAL(18,9))) AS DOUBLE) AS volume_a,
-           CAST(SUM(CAST(CASE WHEN category = 'RED MEAT' THEN volume ELSE 0.0::DOUBLE END AS DECIMAL(18,9))) AS DOUBLE) AS volume_b,
-           CAST(SUM(CAST(amount AS DECIMAL(18,9))) AS DOUBLE) AS sales,
-           CAST(SUM(CAST(CASE WHEN category = 'POULTRY' THEN amount ELSE 0.0::DOUBLE END AS DECIMAL(18,9))) AS DOUBLE) AS sales_a,
-           CAST(SUM(CAST(CASE WHEN category = 'RED MEAT' THEN amount ELSE 0.0::DOUBLE END AS DECIMAL(18,9))) AS DOUBLE) AS sales_b
+           CAST(SUM(CAST(CASE WHEN category = 'POULTRY' THEN volume ELSE 0.0::DOUBLE END AS DECIMAL(28,9))) AS DOUBLE) AS volume_a,
+           CAST(SUM(CAST(CASE WHEN category = 'RED MEAT' THEN volume ELSE 0.0::DOUBLE END AS DECIMAL(28,9))) AS DOUBLE) AS volume_b,
+           CAST(SUM(CAST(amount AS DECIMAL(28,9))) AS DOUBLE) AS sales,
+           CAST(SUM(CAST(CASE WHEN category = 'POULTRY' THEN amount ELSE 0.0::DOUBLE END AS DECIMAL(28,9))) AS DOUBLE) AS sales_a,
+           CAST(SUM(CAST(CASE WHEN category = 'RED MEAT' THEN amount ELSE 0.0::DOUBLE END AS DECIMAL(28,9))) AS DOUBLE) AS sales_b
     FROM base GROUP BY customer_id, year
 ),
 ranked AS (
@@ -142,11 +142,11 @@ FROM basket_lines
 """
 
 PERIOD_CATEGORY_VOLUME_SQL = SEGMENT_STEPS + """
-SELECT year, category, CAST(SUM(CAST(volume AS DECIMAL(18,9))) AS DOUBLE) AS volume FROM base GROUP BY ALL
+SELECT year, category, CAST(SUM(CAST(volume AS DECIMAL(28,9))) AS DOUBLE) AS volume FROM base GROUP BY ALL
 """
 
 PERIOD_CATEGORY_SALES_SQL = SEGMENT_STEPS + """
-SELECT year, category, CAST(SUM(CAST(amount AS DECIMAL(18,9))) AS DOUBLE) AS amount FROM base GROUP BY ALL
+SELECT year, category, CAST(SUM(CAST(amount AS DECIMAL(28,9))) AS DOUBLE) AS amount FROM base GROUP BY ALL
 """
 
 CUSTOMER_CATEGORY_PIVOT_SQL = SEGMENT_STEPS + "SELECT * FROM category_pivot"
@@ -154,7 +154,7 @@ CUSTOMER_CATEGORY_PIVOT_SQL = SEGMENT_STEPS + "SELECT * FROM category_pivot"
 RANK_CUSTOMERS_SQL = SEGMENT_STEPS + "SELECT * FROM ranked"
 
 BUYER_AVERAGE_SQL = SEGMENT_STEPS + """
-SELECT year, CAST(SUM(CAST(volume_b AS DECIMAL(18,9))) AS DOUBLE) / count(volume_b) AS mean_volume,
+SELECT year, CAST(SUM(CAST(volume_b AS DECIMAL(28,9))) AS DOUBLE) / count(volume_b) AS mean_volume,
        CAST(count(*) AS BIGINT) AS n_buyers
 FROM ranked WHERE volume_b > 0 GROUP BY year
 """
@@ -178,7 +178,7 @@ CUSTOMER_SEGMENTS_SQL = SEGMENT_STEPS + "SELECT * FROM segments"
 
 TIER_THRESHOLDS_SQL = SEGMENT_STEPS + """
 SELECT axis, year, grade, min(v) AS min_volume, max(v) AS max_volume,
-       CAST(SUM(CAST(volume_b AS DECIMAL(18,9))) AS DOUBLE) / count(volume_b) AS mean_volume_b
+       CAST(SUM(CAST(volume_b AS DECIMAL(28,9))) AS DOUBLE) / count(volume_b) AS mean_volume_b
 FROM (SELECT 'A' AS axis, year, grade_a AS grade, volume_a AS v, volume_b FROM segments
       UNION ALL
       SELECT 'B', year, grade_b, volume_b, volume_b FROM segments)
@@ -239,14 +239,14 @@ UPGRADE_RATES_SQL = _rates("a_up = 1")
 UP_DOWN_RATES_SQL = _rates("a_up = 1 AND b_down = 1")
 
 SEGMENT_CATEGORY_VOLUME_SQL = SEGMENT_STEPS + """
-SELECT m.tier_a_before, m.tier_b_before, b.category, CAST(SUM(CAST(b.volume AS DECIMAL(18,9))) AS DOUBLE) AS volume
+SELECT m.tier_a_before, m.tier_b_before, b.category, CAST(SUM(CAST(b.volume AS DECIMAL(28,9))) AS DOUBLE) AS volume
 FROM base b JOIN movements m ON b.customer_id = m.customer_id
 WHERE b.year = 'LY'
 GROUP BY ALL
 """
 
 SEGMENT_CUSTOMER_VOLUME_SQL = SEGMENT_STEPS + """
-SELECT b.customer_id, CAST(SUM(CAST(b.volume AS DECIMAL(18,9))) AS DOUBLE) AS volume
+SELECT b.customer_id, CAST(SUM(CAST(b.volume AS DECIMAL(28,9))) AS DOUBLE) AS volume
 FROM base b JOIN movements m ON b.customer_id = m.customer_id
 WHERE b.year = 'LY' AND b.category = 'RED MEAT'
   AND m.tier_a_before = 'LIGHT POULTRY' AND m.tier_b_before = 'HEAVY RED MEAT'
@@ -343,8 +343,8 @@ WITH lines AS (
     FROM txn_lines WHERE division = '1005' AND amount > 0 AND quantity > 0
 )
 SELECT l.txn_date, l.district, l.article_id, a.assortment, CAST(count(*) AS BIGINT) AS n_lines,
-       CAST(SUM(CAST(l.volume AS DECIMAL(18,9))) AS DOUBLE) AS volume,
-       CAST(SUM(CAST(l.amount AS DECIMAL(18,9))) AS DOUBLE) AS amount
+       CAST(SUM(CAST(l.volume AS DECIMAL(28,9))) AS DOUBLE) AS volume,
+       CAST(SUM(CAST(l.amount AS DECIMAL(28,9))) AS DOUBLE) AS amount
 FROM lines l LEFT JOIN article_assortment a ON l.article_id = a.article_id
 GROUP BY l.txn_date, l.district, l.article_id, a.assortment
 """
@@ -353,7 +353,7 @@ SEGMENT_SWITCH_IN_JOB_SQL = YEARLY_STEPS + "," + SEGMENT_STEPS.replace("WITH", "
 SELECT *, CAST(row_number() OVER (PARTITION BY tier_a_before, tier_b_before
                                   ORDER BY net_flow DESC, target_assortment) AS BIGINT) AS rank_in_pair
 FROM (SELECT m.tier_a_before, m.tier_b_before, l.target_assortment,
-             CAST(SUM(CAST(l.flow AS DECIMAL(18,9))) AS DOUBLE) AS net_flow
+             CAST(SUM(CAST(l.flow AS DECIMAL(28,9))) AS DOUBLE) AS net_flow
       FROM labelled l JOIN movements m ON l.customer_id = m.customer_id
       WHERE m.a_up = 1 AND l.target_product_group = 'Poultry'
       GROUP BY ALL)

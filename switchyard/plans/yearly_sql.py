@@ -25,14 +25,14 @@ tagged AS (
 ),
 pre_post AS (
     SELECT 'PROTEIN UNIVERSE' AS universe, customer_id, assortment, launch_date,
-           CAST(SUM(CAST(CASE WHEN period = 'PRE' THEN volume ELSE 0.0::DOUBLE END AS DECIMAL(18,9))) AS DOUBLE) AS pre_volume,
-           CAST(SUM(CAST(CASE WHEN period = 'POST' THEN volume ELSE 0.0::DOUBLE END AS DECIMAL(18,9))) AS DOUBLE) AS post_volume
+           CAST(SUM(CAST(CASE WHEN period = 'PRE' THEN volume ELSE 0.0::DOUBLE END AS DECIMAL(28,9))) AS DOUBLE) AS pre_volume,
+           CAST(SUM(CAST(CASE WHEN period = 'POST' THEN volume ELSE 0.0::DOUBLE END AS DECIMAL(28,9))) AS DOUBLE) AS post_volume
     FROM tagged GROUP BY customer_id, assortment, launch_date
 ),
 totals AS (
     SELECT *,
-           CAST(SUM(CAST(pre_volume AS DECIMAL(18,9))) OVER (PARTITION BY customer_id, launch_date) AS DOUBLE) AS total_pre,
-           CAST(SUM(CAST(post_volume AS DECIMAL(18,9))) OVER (PARTITION BY customer_id, launch_date) AS DOUBLE) AS total_post
+           CAST(SUM(CAST(pre_volume AS DECIMAL(28,9))) OVER (PARTITION BY customer_id, launch_date) AS DOUBLE) AS total_pre,
+           CAST(SUM(CAST(post_volume AS DECIMAL(28,9))) OVER (PARTITION BY customer_id, launch_date) AS DOUBLE) AS total_post
     FROM pre_post
 ),
 classified AS (
@@ -48,14 +48,14 @@ d1 AS (
     FROM classified WHERE flag = 'EXISTING'
 ),
 d2 AS (
-    SELECT *, CAST(SUM(CAST(change AS DECIMAL(18,9))) OVER (PARTITION BY customer_id, launch_date) AS DOUBLE) AS total_change
+    SELECT *, CAST(SUM(CAST(change AS DECIMAL(28,9))) OVER (PARTITION BY customer_id, launch_date) AS DOUBLE) AS total_change
     FROM d1
 ),
 d3 AS (
     SELECT *, CAST(CASE WHEN change * total_change > 0 THEN 1 ELSE 0 END AS BIGINT) AS same FROM d2
 ),
 d4 AS (
-    SELECT *, CAST(SUM(CAST(same * change AS DECIMAL(18,9))) OVER (PARTITION BY customer_id, launch_date) AS DOUBLE) AS s
+    SELECT *, CAST(SUM(CAST(same * change AS DECIMAL(28,9))) OVER (PARTITION BY customer_id, launch_date) AS DOUBLE) AS s
     FROM d3
 ),
 d5 AS (
@@ -72,7 +72,7 @@ d7 AS (
 ),
 decomposed AS (
     SELECT customer_id, assortment, launch_date, pre_volume, post_volume, change, total_change, same, gain, switch,
-           CAST(SUM(CAST(abs(switch) AS DECIMAL(18,9))) OVER (PARTITION BY customer_id, launch_date) AS DOUBLE) / 2.0::DOUBLE
+           CAST(SUM(CAST(abs(switch) AS DECIMAL(28,9))) OVER (PARTITION BY customer_id, launch_date) AS DOUBLE) / 2.0::DOUBLE
                AS switch_total
     FROM d7
 ),
@@ -100,18 +100,18 @@ contributions AS (
     FROM classified WHERE customer_id IS NOT NULL AND flag IN ('NEW', 'LAPSED')
 ),
 net AS (
-    SELECT assortment, source_of_change, CAST(SUM(CAST(value AS DECIMAL(18,9))) AS DOUBLE) AS gain_loss_net
+    SELECT assortment, source_of_change, CAST(SUM(CAST(value AS DECIMAL(28,9))) AS DOUBLE) AS gain_loss_net
     FROM contributions GROUP BY assortment, source_of_change
 ),
 bridge AS (
     SELECT n.assortment, n.source_of_change, coalesce(h.node, 'Other') AS node,
            coalesce(h.product_group, 'Other') AS product_group, n.gain_loss_net,
-           CAST(SUM(CAST(n.gain_loss_net AS DECIMAL(18,9))) OVER (PARTITION BY n.assortment) AS DOUBLE) AS total_gain_loss
+           CAST(SUM(CAST(n.gain_loss_net AS DECIMAL(28,9))) OVER (PARTITION BY n.assortment) AS DOUBLE) AS total_gain_loss
     FROM net n LEFT JOIN assortment_hierarchy h ON n.assortment = h.assortment
 ),
 matrix AS (
     SELECT target_assortment, target_node, target_product_group, source_assortment, source_node, source_product_group,
-           CAST(SUM(CAST(flow AS DECIMAL(18,9))) AS DOUBLE) AS net_flow
+           CAST(SUM(CAST(flow AS DECIMAL(28,9))) AS DOUBLE) AS net_flow
     FROM labelled GROUP BY ALL
 )
 """
@@ -131,8 +131,8 @@ STAGE_ROW_COUNT_SQL = YEARLY_STEPS + "SELECT count(*) AS n_rows FROM qualified"
 VOLUME_CHANGE_SQL = YEARLY_STEPS + """
 SELECT assortment, pre_volume, post_volume, post_volume / nullif(pre_volume, 0) - 1 AS pct_change
 FROM (SELECT assortment,
-             CAST(SUM(CAST(pre_volume AS DECIMAL(18,9))) AS DOUBLE) AS pre_volume,
-             CAST(SUM(CAST(post_volume AS DECIMAL(18,9))) AS DOUBLE) AS post_volume
+             CAST(SUM(CAST(pre_volume AS DECIMAL(28,9))) AS DOUBLE) AS pre_volume,
+             CAST(SUM(CAST(post_volume AS DECIMAL(28,9))) AS DOUBLE) AS post_volume
       FROM classified GROUP BY assortment)
 """
 
@@ -146,7 +146,7 @@ ASSORTMENT_SWITCHING_MATRIX_SQL = YEARLY_STEPS + "SELECT * FROM matrix"
 
 NODE_SWITCHING_MATRIX_SQL = YEARLY_STEPS + """
 SELECT target_node, target_product_group, source_node, source_product_group,
-       CAST(SUM(CAST(flow AS DECIMAL(18,9))) AS DOUBLE) AS net_flow
+       CAST(SUM(CAST(flow AS DECIMAL(28,9))) AS DOUBLE) AS net_flow
 FROM labelled GROUP BY ALL
 """
 
@@ -154,7 +154,7 @@ TOP_SWITCH_IN_SQL = YEARLY_STEPS + """
 SELECT *, CAST(row_number() OVER (PARTITION BY source_group, target_node
                                   ORDER BY net_flow DESC, target_assortment) AS BIGINT) AS rank_in_node
 FROM (SELECT source_product_group AS source_group, target_assortment, target_node, target_product_group,
-             CAST(SUM(CAST(flow AS DECIMAL(18,9))) AS DOUBLE) AS net_flow
+             CAST(SUM(CAST(flow AS DECIMAL(28,9))) AS DOUBLE) AS net_flow
       FROM labelled
       WHERE target_product_group = 'Poultry' AND source_product_group IN ('Red meat', 'Poultry')
       GROUP BY ALL)
@@ -170,17 +170,17 @@ FROM (SELECT assortment, node, product_group, max(total_gain_loss) AS total_gain
 
 GAIN_LOSS_REPORT_SQL = YEARLY_STEPS + """
 SELECT assortment, source_of_change, node, product_group,
-       CAST(SUM(CAST(gain_loss_net AS DECIMAL(18,9))) AS DOUBLE) AS gain_loss_net,
-       CAST(SUM(CAST(total_gain_loss AS DECIMAL(18,9))) AS DOUBLE) AS total_gain_loss
+       CAST(SUM(CAST(gain_loss_net AS DECIMAL(28,9))) AS DOUBLE) AS gain_loss_net,
+       CAST(SUM(CAST(total_gain_loss AS DECIMAL(28,9))) AS DOUBLE) AS total_gain_loss
 FROM bridge GROUP BY ALL
 """
 
 NODE_GAIN_LOSS_BRIDGE_SQL = YEARLY_STEPS + """
 SELECT node, product_group, source_of_change, n_assortments, gain_loss_net,
-       CAST(SUM(CAST(gain_loss_net AS DECIMAL(18,9))) OVER (PARTITION BY node, product_group) AS DOUBLE)
+       CAST(SUM(CAST(gain_loss_net AS DECIMAL(28,9))) OVER (PARTITION BY node, product_group) AS DOUBLE)
            AS total_gain_loss
 FROM (SELECT node, product_group, source_of_change, count(*) AS n_assortments,
-             CAST(SUM(CAST(gain_loss_net AS DECIMAL(18,9))) AS DOUBLE) AS gain_loss_net
+             CAST(SUM(CAST(gain_loss_net AS DECIMAL(28,9))) AS DOUBLE) AS gain_loss_net
       FROM bridge GROUP BY ALL)
 """
 

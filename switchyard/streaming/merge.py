@@ -14,6 +14,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,12 +23,17 @@ from switchyard.functions.session import ensure_checkpoint_dir
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a readable Parquet table."""
+    """True when ``path`` holds a Parquet table, False when it is missing or empty.
+
+    Any other error is raised: taking a table that cannot be read just now for
+    a new one would replace its rows."""
     try:
         spark.read.parquet(path).schema
         return True
-    except Exception:  # the folder is missing or empty
-        return False
+    except AnalysisException as e:
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
 
 
 def touched_dates(batch: DataFrame, date_col: str = "txn_date") -> list:

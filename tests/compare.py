@@ -55,7 +55,7 @@ def _sort_key(row):
     for v in row:
         if v is None:
             out.append((0, ""))
-        elif isinstance(v, float):
+        elif isinstance(v, (int, float)):  # pandas turns whole numbers with gaps into floats
             out.append((1, f"{round(v, 5):+.5f}"))
         elif isinstance(v, dt.date):
             out.append((1, _as_datetime(v).isoformat()))
