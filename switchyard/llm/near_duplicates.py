@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from switchyard.llm.components import components
@@ -28,6 +28,8 @@ from switchyard.llm.tables import read, saved, unused
 
 WORDS = 5
 SIMILARITY = 0.8
+SIGN_DOCS = 64  # documents signed at a time
+FILTER_BITS = 1 << 26
 BANDS, ROWS = 32, 6  # at similarity 0.8, a pair shares no band once in 16,000 times
 
 
@@ -68,65 +70,85 @@ class Shingler:
         return shingles, counts.astype(np.float64)
 
 
-def throw(shingles: np.ndarray, weights: np.ndarray, before: float) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes and times of the darts that hit the weighted shingles before a time.
+def throw(
+    shingles: np.ndarray, weights: np.ndarray, before: np.ndarray, owner: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes, times and owners of the darts that hit the weighted shingles before a time.
 
     Region r of a shingle holds weights from 2^(r-1) to 2^r, region 0 those up
     to 1.  Darts reach a region at random times, as many in a unit of time as
     it is wide; a dart counts if its place lies below the shingle's weight."""
-    darts, times, low, high, region = [], [], 0.0, 1.0, 0
+    hits, low, high, region = [], 0.0, 1.0, 0
     while len(shingles):
         base = mix(shingles + np.uint64(region * 0x51ED270B + 1))
-        time, weight, step = np.zeros(len(shingles)), weights, 0
+        time, weight, end, own = np.zeros(len(shingles)), weights, before, owner
         while len(base):
             base = mix(base + np.uint64(0x9E3779B97F4A7C15))
             time = time - np.log(((base >> np.uint64(11)).astype(np.float64) + 0.5) * 2.0**-53) / (high - low)
-            early = time < before
-            base, time, weight = base[early], time[early], weight[early]
+            early = np.flatnonzero(time < end)
+            base, time, weight, end, own = base[early], time[early], weight[early], end[early], own[early]
             dart = mix(base ^ np.uint64(0xD6E8FEB86659FD93))
             hit = low + (dart >> np.uint64(11)).astype(np.float64) * 2.0**-53 * (high - low) < weight
-            darts.append(dart[hit])
-            times.append(time[hit])
-            step += 1
+            hits.append((dart[hit], time[hit], own[hit]))
         more = weights > high
-        shingles, weights, low, high, region = shingles[more], weights[more], high, 2 * high, region + 1
-    return np.concatenate(darts), np.concatenate(times)
-
-
-def signature(shingles: np.ndarray, weights: np.ndarray, size: int) -> np.ndarray:
-    """The earliest dart in each of ``size`` coordinates."""
-    before = size * (np.log(size) + 3) / weights.sum()
-    while True:
-        darts, times = throw(shingles, weights, before)
-        darts = darts[np.argsort(times)]
-        coordinate, first = np.unique(mix(darts) % np.uint64(size), return_index=True)
-        if len(coordinate) == size:
-            return darts[first]
+        shingles, weights, before, owner = shingles[more], weights[more], before[more], owner[more]
+        low, high, region = high, 2 * high, region + 1
+    darts, times, owners = (np.concatenate(x) for x in zip(*hits))
+    return darts, times, owners
+
+
+def sign_sets(sets: list[tuple[np.ndarray, np.ndarray]], size: int) -> np.ndarray:
+    """For each set of weighted shingles, the earliest dart in each of ``size`` coordinates."""
+    out = np.zeros((len(sets), size), np.uint64)
+    lengths = np.array([len(s) for s, _ in sets])
+    shingles, weights = (np.concatenate(x) for x in zip(*sets))
+    owner = np.repeat(np.arange(len(sets)), lengths)
+    before = size * (np.log(size) + 3) / np.bincount(owner, weights)
+    while len(owner):
+        darts, times, own = throw(shingles, weights, before[owner], owner)
+        order = np.argsort(times)
+        place, first = np.unique((own * size + (mix(darts) % np.uint64(size)).astype(np.int64))[order], return_index=True)
+        out.reshape(-1)[place] = darts[order][first]
+        empty = np.bincount(place // size, minlength=len(sets)) < size
+        again = empty[owner]  # more darts where a coordinate is still without one
+        shingles, weights, owner = shingles[again], weights[again], owner[again]
         before *= 2
+    return out
 
 
-def band_keys(signature: np.ndarray, bands: int) -> np.ndarray:
-    keys = np.arange(1, bands + 1).astype(np.uint64)
-    for column in signature.reshape(bands, -1).T:
+def band_keys(signatures: np.ndarray, bands: int) -> np.ndarray:
+    """A key for each band of each signature."""
+    keys = np.tile(np.arange(1, bands + 1).astype(np.uint64), (len(signatures), 1))
+    for column in np.moveaxis(signatures.reshape(len(signatures), bands, -1), 2, 0):
         keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + column)
     return keys.view(np.int64)
 
 
+def fingerprint(shingles: np.ndarray, weights: np.ndarray) -> bytes:
+    """128 bits that are equal for equal weighted sets."""
+    counts = mix(weights.astype(np.uint64))
+    return np.array([mix(shingles + counts).sum(), (shingles * counts).sum()], np.uint64).tobytes()
+
+
 def signatures(docs: DataFrame, words: int, bands: int, rows: int, weighted: bool) -> DataFrame:
     """doc_id, same (equal for equal sets of shingles), n (shingles) and the band keys."""
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingler = Shingler(words)
         for batch in batches:
-            out = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                shingles, weights = shingler(text)
+            for start in range(0, len(batch), SIGN_DOCS):
+                part = batch.iloc[start : start + SIGN_DOCS]
+                sets = [shingler(text) for text in part["text"]]
                 if not weighted:
-                    weights = np.ones(len(weights))
-                same = mix(shingles + weights.astype(np.uint64)).sum(), (shingles * mix(weights.astype(np.uint64))).sum()
-                keys = band_keys(signature(shingles, weights, bands * rows), bands) if len(shingles) else []
-                out.append((doc_id, np.array(same, np.uint64).tobytes(), int(weights.sum()), keys))
-            yield pd.DataFrame(out, columns=["doc_id", "same", "n", "bands"])
+                    sets = [(shingles, np.ones(len(shingles))) for shingles, _ in sets]
+                keys: list = [[]] * len(sets)
+                full = [i for i, (shingles, _) in enumerate(sets) if len(shingles)]
+                if full:
+                    for i, own in zip(full, band_keys(sign_sets([sets[i] for i in full], bands * rows), bands)):
+                        keys[i] = own
+                yield pd.DataFrame(
+                    {"doc_id": part["doc_id"].to_numpy(), "same": [fingerprint(*x) for x in sets], "n": [int(w.sum()) for _, w in sets], "bands": keys}
+                )
 
     return docs.mapInPandas(sign, "doc_id long, same binary, n long, bands array<long>")
 
@@ -149,12 +171,31 @@ def candidate_pairs(heads: DataFrame, similarity: float) -> DataFrame:
     return pairs.where(near).select(F.col("head").alias("doc"), "hub").distinct()
 
 
+def filter_place(column: str) -> Column:
+    return F.pmod(F.xxhash64(column), F.lit(FILTER_BITS))
+
+
+def id_filter(rows: DataFrame) -> np.ndarray:
+    """A bit for each id, of a fixed size that every executor can hold.
+
+    Only documents whose bit is set need their shingles again.  A full filter
+    lets through more documents, which the join then leaves out."""
+    place = filter_place("id")
+    words = rows.groupBy(F.shiftright(place, 6).alias("word")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(xxhash64(id), {FILTER_BITS}) % 64 as int))")).alias("bits"))
+    found = words.toPandas()  # FILTER_BITS / 64 rows at most
+    out = np.zeros(FILTER_BITS // 64, np.uint64)
+    out[found["word"].to_numpy("int64")] = found["bits"].to_numpy("int64").view(np.uint64)
+    return out
+
+
 def similar_pairs(docs: DataFrame, pairs: DataFrame, similarity: float, words: int, weighted: bool) -> DataFrame:
     """The pairs (doc, hub) whose exact weighted Jaccard similarity is high enough."""
 
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingler = Shingler(words)
         for batch in batches:
+            place = batch.pop("place").to_numpy()
+            batch = batch[(paired.value[place >> 6] >> (place & 63).astype(np.uint64) & np.uint64(1)).astype(bool)]
             packed = []
             for text in batch["text"]:
                 shingles, weights = shingler(text)
@@ -174,7 +215,9 @@ def similar_pairs(docs: DataFrame, pairs: DataFrame, similarity: float, words: i
 
     hubs = pairs.select(F.col("hub").alias("id"), F.col("hub").alias("hub"), F.lit(True).alias("is_hub")).distinct()
     wanted = pairs.select(F.col("doc").alias("id"), "hub", F.lit(False).alias("is_hub")).union(hubs)
-    placed = saved(docs.mapInPandas(sets, "id long, shingles binary").join(wanted, "id"), "shingles")
+    paired = docs.sparkSession.sparkContext.broadcast(id_filter(wanted))
+    marked = docs.withColumn("place", filter_place("doc_id"))
+    placed = saved(marked.mapInPandas(sets, "id long, shingles binary").join(wanted, "id"), "shingles")
     own = placed.where("is_hub").select("hub", F.col("shingles").alias("hub_shingles"))
     return (
         placed.where("not is_hub")
