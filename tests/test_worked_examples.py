@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from switchyard.functions.numeric import exact_mean, exact_sum
 from switchyard.functions.correlation import correlate_points
 from switchyard.operators import bridge as br
 from switchyard.operators import correlation as co
@@ -164,15 +165,31 @@ def test_depth_bands(spark):
             ("k1", 2, "Fam-On Promo week", "D", D(2022, 4, 9), -1.0, "N2", "Red meat", 0.2),
             ("k3", 3, "Fam-On Promo week", None, D(2022, 5, 9), 0.0, "Other", "Other", 0.3),
             ("k3", 4, "Fam-On Promo week", "C", D(2022, 6, 9), 4.0, "N2", "Red meat", 0.3),
+            ("k4", 5, "Fam-On Promo week", "C", D(2022, 7, 9), 5.0, "N2", "Red meat", 0.0),
+            ("k4", 6, "Fam-On Promo week", "C", D(2022, 8, 9), 6.0, "N2", "Red meat", 0.0),
         ],
         "customer_id string, offer_id long, promoted_label string, source_assortment string, launch_date date, "
         "flow double, source_node string, source_product_group string, depth double",
     )
+    offers = spark.createDataFrame(
+        [(1, 0.25), (2, 0.2), (3, 0.3), (4, 0.3), (5, 0.0), (6, None)], "offer_id long, depth double"
+    )
     got = {
         r["depth_band_pct"]: (r["n_offers"], r["n_pairs"], r["total_flow"], r["flow_per_offer"])
-        for r in pr.offer_depth_bands(labelled).collect()
+        for r in pr.offer_depth_bands(labelled, offers).collect()
+    }
+    assert got == {
+        20: (2, 3, pytest.approx(2.0), pytest.approx(1.0)),
+        30: (1, 1, pytest.approx(4.0), pytest.approx(4.0)),
+        0: (1, 1, pytest.approx(5.0), pytest.approx(5.0)),
+        None: (1, 1, pytest.approx(6.0), pytest.approx(6.0)),
     }
-    assert got == {20: (2, 3, pytest.approx(2.0), pytest.approx(1.0)), 30: (1, 1, pytest.approx(4.0), pytest.approx(4.0))}
+
+
+def test_totals_above_a_thousand_million(spark):
+    rows = spark.createDataFrame([("a", 2.5e9), ("a", 2.5e9), ("b", 0.1), ("b", 0.1), ("b", 0.1)], "k string, v double")
+    got = {r["k"]: (r["total"], r["mean"]) for r in rows.groupBy("k").agg(exact_sum("v").alias("total"), exact_mean("v").alias("mean")).collect()}
+    assert got["a"] == (5e9, 2.5e9) and got["b"][1] == 0.1
 
 
 def _promo_inputs(spark, promo_end):
