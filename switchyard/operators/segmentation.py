@@ -273,7 +273,7 @@ def customer_segments(ranked: DataFrame) -> DataFrame:
         grid_segment(pa, pb).alias("segment"),
         "volume_a",
         "volume_b",
-    ).distinct()
+    )
 
 
 def tier_thresholds(segments: DataFrame) -> DataFrame:
