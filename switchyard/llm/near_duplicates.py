@@ -12,10 +12,16 @@ each such bucket every document is compared with two members only: the one
 with most neighbours over all bands, which is the likely original of a family
 of copies, and the one of smallest id.  The similarity of each pair is then
 computed exactly from the shingles, and the links joined into classes.
+
+Where a bucket still holds several classes, its members may be similar to each
+other without being similar to these two.  They are joined on their rarest
+shingles: of two sets that are similar enough, the rarest shingle in common is
+among the first few of either, so no such pair of a bucket is missed.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,6 +36,8 @@ WORDS = 5
 SIMILARITY = 0.8
 SIGN_DOCS = 64  # documents signed at a time
 FILTER_BITS = 1 << 26
+COUNTERS = 1 << 20  # for the frequencies of shingles; a fixed size, so it can be sent to every executor
+ROUNDING = 1e-6  # keeps pairs whose similarity equals the limit
 BANDS, ROWS = 32, 6  # at similarity 0.8, a pair shares no band once in 16,000 times
 
 
@@ -153,11 +161,15 @@ def signatures(docs: DataFrame, words: int, bands: int, rows: int, weighted: boo
     return docs.mapInPandas(sign, "doc_id long, same binary, n long, bands array<long>")
 
 
-def candidate_pairs(heads: DataFrame, similarity: float) -> DataFrame:
-    """Pairs (doc, hub) that share a bucket and whose sizes allow the similarity."""
+def shared_buckets(heads: DataFrame) -> DataFrame:
+    """A row for each document and each bucket that it shares with others."""
     filled = saved(heads.select("head", "n", F.posexplode("bands").alias("band", "key")), "bands")
     sizes = filled.groupBy("band", "key").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
-    shared = saved(filled.join(sizes, ["band", "key"]), "buckets")
+    return saved(filled.join(sizes, ["band", "key"]), "buckets")
+
+
+def candidate_pairs(shared: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (doc, hub) that share a bucket and whose sizes allow the similarity."""
     known = shared.groupBy("head").agg(F.sum("members").alias("neighbours"))
     shared = saved(shared.join(known, "head"), "buckets")
     member = F.struct("neighbours", F.negative("head"), "n")
@@ -188,14 +200,19 @@ def id_filter(rows: DataFrame) -> np.ndarray:
     return out
 
 
+def marked_rows(batch: pd.DataFrame, bits: np.ndarray) -> pd.DataFrame:
+    """The rows whose place has its bit set."""
+    place = batch.pop("place").to_numpy()
+    return batch[(bits[place >> 6] >> (place & 63).astype(np.uint64) & np.uint64(1)).astype(bool)]
+
+
 def similar_pairs(docs: DataFrame, pairs: DataFrame, similarity: float, words: int, weighted: bool) -> DataFrame:
     """The pairs (doc, hub) whose exact weighted Jaccard similarity is high enough."""
 
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingler = Shingler(words)
         for batch in batches:
-            place = batch.pop("place").to_numpy()
-            batch = batch[(paired.value[place >> 6] >> (place & 63).astype(np.uint64) & np.uint64(1)).astype(bool)]
+            batch = marked_rows(batch, paired.value)
             packed = []
             for text in batch["text"]:
                 shingles, weights = shingler(text)
@@ -227,6 +244,91 @@ def similar_pairs(docs: DataFrame, pairs: DataFrame, similarity: float, words: i
     )
 
 
+def frequencies(sets: DataFrame) -> np.ndarray:
+    """How many shingles of the sets fall to each counter."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            shingles = np.frombuffer(b"".join(batch["shingles"]), np.uint64)
+            counts += np.bincount((shingles % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
+        yield pd.DataFrame({"counts": [zlib.compress(counts.tobytes(), 1)]})
+
+    parts = sets.select("shingles").mapInPandas(count, "counts binary").rdd
+    return parts.map(lambda row: np.frombuffer(zlib.decompress(row.counts), np.int64)).treeReduce(np.add, depth=3)
+
+
+def remaining_pairs(docs: DataFrame, shared: DataFrame, classes: DataFrame, similarity: float, words: int, weighted: bool) -> DataFrame:
+    """Pairs (doc, hub) of different classes that may be similar enough, among
+    them every such pair that shares a bucket.
+
+    Shingles are ordered from rare to frequent.  Two sets of sizes m <= n and
+    similarity s have s / (1 + s) * (m + n) shingles in common at least, so the
+    first of these has no more than the others before it in either set.  Any
+    order that is the same for all sets is right; a good one gives few pairs."""
+    placed = shared.join(classes, F.col("head") == F.col("node"), "left").select("band", "key", "head", F.coalesce("component", "head").alias("class"))
+    mixed = placed.groupBy("band", "key").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
+    apart = saved(placed.join(mixed, ["band", "key"], "left_semi").select(F.col("head").alias("id"), "class").distinct(), "apart")
+    if not apart.take(1):
+        return docs.sparkSession.createDataFrame([], "doc long, hub long")
+    context = docs.sparkSession.sparkContext
+    chosen = context.broadcast(id_filter(apart))
+    overlap = similarity / (1 + similarity)
+
+    def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        shingler = Shingler(words)
+        for batch in batches:
+            batch = marked_rows(batch, chosen.value)
+            packed = []
+            for text in batch["text"]:
+                shingles, weights = shingler(text)
+                if weighted:
+                    repeated = np.repeat(shingles, weights.astype(np.int64))
+                    first = np.repeat(np.cumsum(weights) - weights, weights.astype(np.int64))
+                    shingles = mix(repeated + (np.arange(len(repeated)) - first).astype(np.uint64))
+                packed.append(shingles.tobytes())
+            yield pd.DataFrame({"id": batch["doc_id"], "shingles": packed})
+
+    marked = docs.withColumn("place", filter_place("doc_id"))
+    held = saved(marked.mapInPandas(sets, "id long, shingles binary").join(apart, "id"), "shingles")
+    counts = context.broadcast(frequencies(held))
+
+    def rarest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            first, sizes = [], []
+            for packed in batch["shingles"]:
+                shingles = np.frombuffer(packed, np.uint64)
+                order = np.lexsort((shingles, counts.value[(shingles % np.uint64(COUNTERS)).astype(np.int64)]))
+                n = len(shingles)
+                first.append(shingles[order[: n - int(np.ceil(similarity * n - ROUNDING)) + 1]].view(np.int64))
+                sizes.append(n)
+            lengths = [len(x) for x in first]
+            if lengths:
+                yield pd.DataFrame(
+                    {
+                        "shingle": np.concatenate(first),
+                        "id": np.repeat(batch["id"].to_numpy(), lengths),
+                        "class": np.repeat(batch["class"].to_numpy(), lengths),
+                        "n": np.repeat(sizes, lengths),
+                        "rest": np.concatenate([n - np.arange(k) for n, k in zip(sizes, lengths)]),
+                    }
+                )
+
+    rare = saved(held.mapInPandas(rarest, "shingle long, id long, class long, n long, rest long"), "rarest")
+    several = rare.groupBy("shingle").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
+    rare = saved(rare.join(several, "shingle", "left_semi"), "rarest")
+    # the smaller set of a pair has more than similarity times its shingles in common, so fewer can come first
+    small = rare.where(F.col("rest") >= 2 * overlap * F.col("n") - ROUNDING).alias("a")
+    a, b = (lambda c: F.col(f"a.{c}")), (lambda c: F.col(f"b.{c}"))
+    near = (
+        (a("shingle") == b("shingle"))
+        & (a("class") != b("class"))
+        & ((a("n") < b("n")) | ((a("n") == b("n")) & (a("id") < b("id"))))
+        & (F.least(a("rest"), b("rest")) >= overlap * (a("n") + b("n")) - ROUNDING)
+    )
+    return small.join(rare.alias("b"), near).select(a("id").alias("doc"), b("id").alias("hub")).distinct()
+
+
 def occurrences(ordered: np.ndarray) -> np.ndarray:
     """Each value with its number among its equals, so that repeats count apart."""
     new = np.concatenate([[True], ordered[1:] != ordered[:-1]])
@@ -253,9 +355,12 @@ def duplicate_classes(
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text")).where("doc_id is not null")
     signed = saved(signatures(docs, words, bands, rows, weighted), "signatures")
     heads = saved(signed.groupBy("same").agg(F.min("doc_id").alias("head"), F.first("n").alias("n"), F.first("bands").alias("bands")), "heads")
-    pairs = saved(candidate_pairs(heads, similarity), "pairs")
-    links = similar_pairs(docs, pairs, similarity, words, weighted)
-    classes = components(links.select(F.col("doc").alias("a"), F.col("hub").alias("b")))
+    shared = shared_buckets(heads)
+    pairs = saved(candidate_pairs(shared, similarity), "pairs")
+    classes = components(similar_pairs(docs, pairs, similarity, words, weighted).toDF("a", "b"))
+    pairs = saved(remaining_pairs(docs, shared, classes, similarity, words, weighted), "pairs")
+    if pairs.take(1):
+        classes = components(classes.toDF("a", "b").union(similar_pairs(docs, pairs, similarity, words, weighted)))
     heads = heads.select("same", "head").join(classes, F.col("head") == F.col("node"), "left")
     heads = heads.select("same", F.coalesce("component", "head").alias("class_id"))
     return signed.select("doc_id", "same").join(heads, "same").select("doc_id", "class_id")

@@ -81,6 +81,20 @@ def test_near_duplicates_match_brute_force(docs, texts):
     assert near_duplicates.keep_one_of_each(docs).count() == len(set(expected.values()))
 
 
+@pytest.mark.parametrize("weighted", [False, True])
+def test_partners_within_a_template_family_are_found(spark, weighted):
+    # all texts share a template and are just too different; each has one partner that is similar enough
+    template = [f"t{k}" for k in range(604)]
+    tail = lambda i: [f"p{i // 2}x{k}" for k in range(14)] + [f"d{i}x{k}" for k in range(68)]
+    sets = [set(zip(*[(template + tail(i))[k:] for k in range(5)])) for i in range(3)]
+    alike = lambda a, b: len(a & b) / len(a | b)
+    assert alike(sets[0], sets[2]) < 0.79 and alike(sets[0], sets[1]) > 0.81
+    rows = [(i, " ".join(template + tail(i))) for i in range(400)]
+    made = spark.createDataFrame(rows, "doc_id long, text string")
+    found = near_duplicates.duplicate_classes(made, weighted=weighted).collect()
+    assert {r.doc_id: r.class_id for r in found} == {i: i - i % 2 for i in range(400)}
+
+
 def test_signatures_estimate_weighted_similarity():
     shingles = np.arange(60, dtype=np.uint64)
     left, right = np.where(shingles < 30, 3.0, 1.0), np.where(shingles < 30, 1.0, 2.5)
