@@ -1,20 +1,25 @@
 """Quality rules whose cutoffs keep false rejections below a stated risk.
 
-Every text is measured by a few ratios.  For each language and each ratio, a
-fixed ladder of cutoffs is tried on documents labelled good, from the mildest
-cutoff to the strictest.  A step is taken only if an exact binomial test shows
-that its share of rejected good documents is below the rule's part of the
-permitted risk; the first step that fails ends the ladder, so that the many
-steps need no correction among themselves.  The level of the tests is divided
-by the number of rules and languages (Bonferroni).  Where labels are too few
-to prove anything, the rule rejects nothing.
+Every text is measured by a few ratios, each with a ladder of cutoffs from mild
+to strict.  The ladders are climbed one after another on documents labelled
+good.  A step is taken only if an exact binomial test shows that all cutoffs
+taken so far reject together no more than the permitted share; the first step
+that fails ends its rule's ladder.  The tests come in a fixed order until one
+fails, so the many steps need no correction among themselves; only the ways in
+which steps can have failed do.
+
+Each language is tested on its own labels.  One with too few labels to prove
+anything uses cutoffs proven on all languages together, as far as its own labels
+don't speak against them; the permitted share then holds for all languages
+together.  Where even these are too few, the rules reject nothing.
 """
 
 from __future__ import annotations
 
 from functools import reduce
+from math import comb, exp, lgamma, log, log1p
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from switchyard.functions.joins import broadcast_if_bounded
@@ -29,12 +34,13 @@ WINDOW = 8
 WHITE = (" ", "\t", "\n", "\x0b", "\x0c", "\r")
 
 # Each rule's ratio, as (name, numerator, denominator), with cutoffs from mild to strict.
+# Repetition comes last, as good texts have some too and would use up the risk.
 RULES = {
     "symbols_per_word": ("n_symbols", "n_words", (2.0, 1.0, 0.7, 0.5, 0.3, 0.2, 0.1, 0.05, 0.02, 0.01)),
-    "repeated_words": ("n_repeat_words", "n_words", (0.28, 0.24, 0.2, 0.15, 0.1, 0.05)),
-    "repeated_lines": ("n_dup_lines", "n_words", (0.2, 0.1, 0.05, 0.02, 0.01)),
-    "capitals": ("n_capitals", "n_words", (3.0, 2.0, 1.0, 0.7, 0.5, 0.3, 0.2)),
     "word_length": ("word_chars", "n_words", (20.0, 15.0, 12.0, 10.0, 9.0, 8.0, 7.5, 7.0)),
+    "capitals": ("n_capitals", "n_words", (3.0, 2.0, 1.0, 0.7, 0.5, 0.3, 0.2)),
+    "repeated_lines": ("n_dup_lines", "n_words", (0.2, 0.1, 0.05, 0.02, 0.01)),
+    "repeated_words": ("n_repeat_words", "n_words", (0.28, 0.24, 0.2, 0.15, 0.1, 0.05)),
 }
 
 
@@ -93,55 +99,61 @@ def measure(docs: DataFrame) -> DataFrame:
     return rows.withColumn("base_failed", failed)
 
 
-def log_factorial(n: Column) -> Column:
-    """Natural logarithm of n!, by Stirling's series above 20."""
-    n = n.cast("double")
-    series = n * F.log(n) - n + F.log(2 * 3.141592653589793 * n) / 2 + 1 / (12 * n) - 1 / (360 * n * n * n) + 1 / (1260 * F.pow(n, F.lit(5.0)))
-    return F.when(n > 20, series).otherwise(F.log(F.factorial(F.least(n, F.lit(20.0)).cast("int")).cast("double")))
+def binomial_tail(n: int, k: int, p: float) -> float:
+    """Probability of at most k out of n, for k below n * p.
+
+    The terms fall from k downwards; the sum ends where a double holds no more."""
+    term = total = 1.0
+    for j in range(k, 0, -1):
+        term *= j * (1 - p) / ((n - j + 1) * p)
+        total += term
+        if term < total * 1e-17:
+            break
+    return exp(lgamma(n + 1) - lgamma(k + 1) - lgamma(n - k + 1) + k * log(p) + (n - k) * log1p(-p)) * total
 
 
-def binomial_tail(n: Column, k: Column, p: float) -> Column:
-    """Probability of at most k out of n, for k below n * p.
+def climb(proof: list[Row], own: list[Row], risk: float, level: float) -> dict[str, float]:
+    """The strictest cutoffs for which ``proof`` shows that they keep the risk and ``own`` doesn't deny it.
 
-    The terms fall from k downwards; those more than ten standard deviations
-    below k add nothing that a double can hold."""
-    first = log_factorial(n) - log_factorial(k) - log_factorial(n - k) + k * F.log(F.lit(p)) + (n - k) * F.log(F.lit(1 - p))
-    steps = F.least(k, F.ceil(10 * F.sqrt(n * p) + 50)).cast("long")
-    state = F.struct(F.lit(1.0).alias("term"), F.lit(1.0).alias("total"))
+    Rows have n, a number of good documents, and for each rule how many cutoffs these stay within."""
+    steps = sum(len(ladder) for _, _, ladder in RULES.values())
+    taken, failed = dict.fromkeys(RULES, 0), 0
 
-    def add(acc: Column, i: Column) -> Column:
-        j = k - i + 1
-        term = acc["term"] * j * (1 - p) / ((n - j + 1) * p)
-        return F.struct(term.alias("term"), (acc["total"] + term).alias("total"))
+    def count(rows: list[Row], trial: dict[str, int]) -> tuple[int, int]:
+        return sum(r["n"] for r in rows), sum(r["n"] for r in rows if any(r[rule] < k for rule, k in trial.items()))
 
-    ladder = F.when(steps > 0, F.sequence(F.lit(1).cast("long"), steps)).otherwise(F.array().cast("array<bigint>"))
-    return F.exp(first) * F.aggregate(ladder, state, add)["total"]
+    for rule, (_, _, ladder) in RULES.items():
+        while taken[rule] < len(ladder):
+            trial = taken | {rule: taken[rule] + 1}
+            (n, k), (own_n, own_k) = count(proof, trial), count(own, trial)
+            # half the level is for the first way, and the rest for all ways with one failed step, two and so on
+            part = level / 2 ** (failed + 1) / comb(steps, failed)
+            if own_k > own_n * risk or k >= n * risk or binomial_tail(n, k, risk) > part:
+                failed += 1
+                break
+            taken = trial
+    return {rule: RULES[rule][2][k - 1] for rule, k in taken.items() if k}
 
 
 def cutoffs(measured: DataFrame, labels: DataFrame, risk: float = RISK, level: float = LEVEL) -> DataFrame:
-    """A row for each lang with labels: limits, the proven cutoff of each rule that has one.
+    """A row for each lang of ``measured``: limits, the proven cutoff of each rule that has one.
 
     ``labels`` has doc_id and quality (1: good).  Documents that the fixed
     limits reject take no part, as the rules never see them."""
     good = labels.where("quality = 1").select(F.col("doc_id").alias("good_id")).distinct()
     held = measured.where("not base_failed").join(good, F.col("doc_id") == F.col("good_id"))
-    steps = [
-        F.struct(F.lit(rule).alias("rule"), F.lit(step).alias("step"), F.lit(cutoff).alias("cutoff"), exceeds(rule, F.lit(cutoff)).alias("over"))
-        for rule, (_, _, ladder) in RULES.items()
-        for step, cutoff in enumerate(ladder)
-    ]
-    tried = held.select("lang", F.explode(F.array(*steps)).alias("t")).groupBy("lang", "t.rule", "t.step", "t.cutoff")
-    tried = saved(tried.agg(F.count(F.lit(1)).alias("n"), F.count_if("t.over").alias("k")), "cutoffs")
-    tests = len(RULES) * max(tried.select("lang").distinct().count(), 1)
-    part = risk / len(RULES)
-    # few labels, or many rejected, prove nothing; the tail is only defined below the mean
-    proven = F.when(F.col("k") < F.col("n") * part, binomial_tail(F.col("n"), F.col("k"), part) <= level / tests).otherwise(False)
-    ladders = tried.withColumn("proven", proven).groupBy("lang", "rule").agg(
-        F.min(F.when(~F.col("proven"), F.col("step"))).alias("end"), F.collect_list(F.struct("step", "cutoff")).alias("steps")
-    )
-    taken = F.array_max(F.filter("steps", lambda s: F.col("end").isNull() | (s["step"] < F.col("end"))))
-    chosen = ladders.select("lang", F.struct("rule", taken["cutoff"].alias("cutoff")).alias("limit"))
-    return chosen.where("limit.cutoff is not null").groupBy("lang").agg(F.map_from_entries(F.collect_list("limit")).alias("limits"))
+    within = [sum((~exceeds(rule, F.lit(c))).cast("int") for c in ladder).alias(rule) for rule, (_, _, ladder) in RULES.items()]
+    # no more rows than places on the ladders, however many documents
+    rows = held.select("lang", *within).groupBy("lang", *RULES).agg(F.count(F.lit(1)).alias("n")).collect()
+    by_lang: dict[str, list[Row]] = {r["lang"]: [] for r in measured.select("lang").distinct().collect()}
+    for row in rows:
+        by_lang[row["lang"]].append(row)
+    part = level / (sum(map(bool, by_lang.values())) + 1)  # one for all languages together
+    limits = []
+    for lang, own in by_lang.items():
+        enough = (1 - risk) ** sum(r["n"] for r in own) <= part / 2
+        limits.append((lang, climb(own if enough else rows, own, risk, part)))
+    return measured.sparkSession.createDataFrame(limits, "lang string, limits map<string, double>")
 
 
 def exceeds(rule: str, cutoff: Column) -> Column:

@@ -153,11 +153,29 @@ def test_cutoffs_keep_the_permitted_risk(spark):
     assert few.count() == 6000
 
 
-def test_binomial_tail_is_exact(spark):
+def test_rare_languages_get_cutoffs(spark):
+    # good documents without symbols and bad ones made of them; "b" has too few labels of its own, and "c" none
+    langs = ["a"] * 600 + ["b"] * 60 + ["c"] * 20
+    rows = [(i, " ".join(f"w{i}x{k}" + ("##" if i % 2 else "") for k in range(25)), lang) for i, lang in enumerate(langs)]
+    made = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    labels = made.where("lang <> 'c'").select("doc_id", (1 - F.col("doc_id") % 2).alias("quality"))
+    assert {r.doc_id for r in quality_rules.good_documents(made, labels).collect()} == set(range(0, 680, 2))
+
+
+def test_a_rule_that_fails_leaves_the_others():
+    whole = {rule: len(ladder) for rule, (_, _, ladder) in quality_rules.RULES.items()}
+    long_words = [{**whole, "word_length": 0, "n": 1000}]
+    cutoffs = quality_rules.climb(long_words, long_words, 0.02, 0.01)
+    assert cutoffs == {rule: ladder[-1] for rule, (_, _, ladder) in quality_rules.RULES.items() if rule != "word_length"}
+    few = [{**whole, "symbols_per_word": 0, "n": 10}]  # own labels speak against a cutoff that all together allow
+    assert "symbols_per_word" not in quality_rules.climb([{**whole, "n": 2000}, *few], few, 0.02, 0.01)
+
+
+def test_binomial_tail_is_exact():
     from math import comb
 
     for n, k in ((10, 0), (300, 2), (3000, 9)):
-        value = spark.range(1).select(quality_rules.binomial_tail(F.lit(n), F.lit(k), 0.004)).first()[0]
+        value = quality_rules.binomial_tail(n, k, 0.004)
         assert value == pytest.approx(sum(comb(n, j) * 0.004**j * 0.996 ** (n - j) for j in range(k + 1)), rel=1e-7)
 
 
