@@ -32,6 +32,16 @@ def test_a_group_larger_than_a_shard_is_split(spark):
     assert {r["count"] for r in sharding.even_shards(docs, ["link"]).groupBy("shard").count().collect()} == {20}
 
 
+def test_a_giant_group_does_not_split_small_ones(spark):
+    pair = F.when(F.col("id") < 10_000, 0).when(F.col("id") < 16_000, F.floor(F.col("id") / 2)).otherwise(F.col("id"))
+    docs = spark.range(30_000).select(F.col("id").alias("doc_id"), pair.cast("long").alias("link"))
+    placed = sharding.even_shards(docs, ["link"]).cache()
+    assert {r["count"] for r in placed.groupBy("shard").count().collect()} == {3750}
+    spread = placed.groupBy("link").agg(F.count_distinct("shard").alias("shards")).where("shards > 1")
+    cut = {r.link: r.shards for r in spread.collect()}
+    assert len(cut) - 1 <= 30  # of 3000 pairs
+
+
 def test_archives_give_back_every_payload(spark, tmp_path):
     page = "<p>é\r\n\r\nWARC/1.0\r\n</p>" * 60
     rows = [(1, "http://a.example/", page), (2, None, page), (3, "http://b.example/\r\nX: y", "short"), (4, "u", "short"), (5, "u", None)]
