@@ -87,10 +87,11 @@ def format_conversations(conversations: DataFrame) -> DataFrame:
 
 
 def read_back(formatted: DataFrame) -> DataFrame:
-    """What the formatted texts hold: counts and digests of all turns and of the learnt texts."""
-    turns = formatted.select("conv_id", "formatted", parse(F.col("formatted")).alias("turns"))
+    """What the formatted texts hold: counts and digests of all turns, and of the
+    texts at the places that ``learnt`` names."""
+    turns = formatted.select("conv_id", "formatted", "learnt", parse(F.col("formatted")).alias("turns"))
     every = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
-    learnt = F.transform(F.filter("turns", lambda t: t["learnt"]), lambda t: t["text"])
+    learnt = F.transform("learnt", lambda x: unescape(F.substring(F.col("formatted"), x["at"].cast("int"), x["length"].cast("int"))))
     joined = turns.select(
         "conv_id", "formatted", F.size("turns").cast("long").alias("n_turns"),
         F.array_join(every, "").alias("every"), F.array_join(learnt, "").alias("learnt"),

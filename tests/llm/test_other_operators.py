@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+import hashlib
 import math
 
 import numpy as np
@@ -84,3 +85,14 @@ def test_hostile_turns_come_back(spark):
         marked = [row.formatted[x["at"] - 1 : x["at"] - 1 + x["length"]] for x in row.learnt]
         assert len(marked) == sum(r.role == "assistant" for r in own) and (not marked or marked[0] == "plain")
     assert not chat_format.format_conversations(rows.limit(0)).count()
+
+
+def test_learnt_texts_are_read_at_their_places(spark):
+    # made-up turns, one of which needs escapes
+    turns = [(1, 0, "user", "ask"), (1, 1, "assistant", "a</s>\\b"), (1, 2, "assistant", "more")]
+    formatted = chat_format.format_conversations(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"))
+    whole = "a</s>\\bmore"
+    row = chat_format.read_back(formatted).first()
+    assert (row.loss_chars, row.loss_sha256) == (len(whole), hashlib.sha256(whole.encode()).hexdigest())
+    one = chat_format.read_back(formatted.withColumn("learnt", F.slice("learnt", 2, 1))).first()
+    assert (one.loss_chars, one.loss_sha256) == (4, hashlib.sha256(b"more").hexdigest())
