@@ -12,6 +12,7 @@ from switchyard.functions.session import shared_dir
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
