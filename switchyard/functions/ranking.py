@@ -14,9 +14,11 @@ over all partitions:
    and turn the counts into running offsets;
 5. row number = offset of the partition + position inside it + 1.
 
-Ranks with gaps (``rank()``) are the smallest row number of each tie group,
-found by an aggregate on (group, value) that partial aggregation collapses
-even for a huge tie such as all customers at zero volume.
+Ranks with gaps (``rank()``) are the row number of the first row of each tie.
+Inside a partition that is the first row with the value; where a tie runs on
+from earlier partitions, its rank is carried along the table with one row per
+partition.  A huge tie, such as all customers at zero volume, stays spread
+over its partitions.
 
 Use it for groups that are few and large.  For many small groups a plain
 window is cheaper.
@@ -26,7 +28,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from switchyard.functions.joins import broadcast_if_bounded
@@ -64,35 +66,43 @@ def row_number_and_rank(
         .checkpoint(eager=True)
     )
 
-    stats = tagged.groupBy("_pid", *group_cols).agg(
-        F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first")
-    )
-    before = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    offsets = stats.select(
-        "_pid",
-        *group_cols,
-        "_first",
-        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"),
-    )
-    numbered = (
-        tagged.join(broadcast_if_bounded(offsets), ["_pid", *group_cols])
-        .withColumn(rn_col, (F.col("_before") + F.col("_mid") - F.col("_first") + 1).cast("long"))
-        .drop("_mid", "_pid", "_first", "_before")
-    )
     if rank_col is None:
-        return numbered
-
-    firsts = numbered.groupBy(*group_cols, value_col).agg(F.min(rn_col).alias(rank_col))
-    renamed = firsts.select(
-        *[F.col(g).alias(f"_g_{g}") for g in group_cols],
-        F.col(value_col).alias("_v"),
-        rank_col,
-    )
-    cond = [F.col(g) == F.col(f"_g_{g}") for g in group_cols]
-    cond.append(F.col(value_col).eqNullSafe(F.col("_v")))
-    return numbered.join(renamed, cond).drop(*[f"_g_{g}" for g in group_cols], "_v")
+        stats = tagged.groupBy("_pid", *group_cols).agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
+    else:
+        tie = Window.partitionBy("_pid", *group_cols, value_col)
+        ties = tagged.groupBy("_pid", *group_cols, F.col(value_col).alias("_v")).agg(
+            F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_start")
+        )
+        stats = ties.groupBy("_pid", *group_cols).agg(
+            F.sum("_n").alias("_n"),
+            F.min("_start").alias("_first"),
+            F.min(F.struct("_start", "_v")).alias("_head"),
+            F.max(F.struct("_start", "_v")).alias("_tail"),
+        )
+        tagged = tagged.withColumn("_start", F.min("_mid").over(tie))
+
+    along = Window.partitionBy(*group_cols).orderBy("_pid")
+    before = along.rowsBetween(Window.unboundedPreceding, -1)
+    offsets = stats.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    if rank_col is not None:
+        earlier = F.lag("_tail").over(along)
+        runs_on = earlier.isNotNull() & earlier["_v"].eqNullSafe(F.col("_head._v"))
+        own = F.col("_before") + F.col("_tail._start") - F.col("_first") + 1
+        offsets = (
+            offsets.withColumn("_runs_on", runs_on)
+            .withColumn("_opened", F.when(~F.col("_runs_on") | (F.col("_head._start") != F.col("_tail._start")), own))
+            .withColumn("_carried", F.when(F.col("_runs_on"), F.last("_opened", ignorenulls=True).over(before)))
+        )
+    offsets = offsets.drop("_n", "_head", "_tail", "_runs_on", "_opened")
+
+    def position(mid: str) -> Column:
+        return (F.col("_before") + F.col(mid) - F.col("_first") + 1).cast("long")
+
+    numbered = tagged.join(broadcast_if_bounded(offsets), ["_pid", *group_cols]).withColumn(rn_col, position("_mid"))
+    if rank_col is not None:
+        carried = F.when(F.col("_start") == F.col("_first"), F.col("_carried"))
+        numbered = numbered.withColumn(rank_col, F.coalesce(carried, position("_start")))
+    return numbered.drop("_mid", "_pid", "_first", "_before", "_start", "_carried")
 
 
 def group_sizes(df: DataFrame, group_cols: Sequence[str], out_col: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from switchyard.plans.common import run_dir
+from switchyard.plans.common import JobRun, run_dir
 from switchyard.sources import ingest
 from switchyard.sources.tables import Tables, table_path
 from switchyard.streaming import sales_stream, upsert
@@ -12,14 +12,18 @@ from switchyard.streaming import sales_stream, upsert
 
 def sales_line_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean sales table from the raw sales lines of ``data_dir``."""
-    out = out_dir or run_dir(spark, "sales_line_ingest", data_dir)
-    return ingest.sales_line_ingest(spark, table_path(data_dir, "txn_lines"), f"{out}/sales", f"{out}/quarantine")
+    run = JobRun(spark, "sales_line_ingest", data_dir, ["txn_lines"], out_dir)
+    clean = ingest.sales_line_ingest(spark, table_path(data_dir, "txn_lines"), f"{run.path}/sales", f"{run.path}/quarantine")
+    run.finish()
+    return clean
 
 
 def basket_line_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean basket table from the raw basket lines of ``data_dir``."""
-    out = out_dir or run_dir(spark, "basket_line_ingest", data_dir)
-    return ingest.basket_line_ingest(spark, table_path(data_dir, "basket_lines"), f"{out}/baskets", f"{out}/quarantine")
+    run = JobRun(spark, "basket_line_ingest", data_dir, ["basket_lines"], out_dir)
+    clean = ingest.basket_line_ingest(spark, table_path(data_dir, "basket_lines"), f"{run.path}/baskets", f"{run.path}/quarantine")
+    run.finish()
+    return clean
 
 
 def sales_line_stream_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

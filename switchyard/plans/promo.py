@@ -18,12 +18,20 @@ from switchyard.operators import correlation as co
 from switchyard.operators import decompose as dc
 from switchyard.operators import lifecycle as lc
 from switchyard.operators import promotions as pr
-from switchyard.plans.common import run_dir, write_table
+from switchyard.plans.common import JobRun
 from switchyard.sources.tables import Tables
 
 PROMO_ANCHOR = dt.date(2022, 7, 29)
 DIVISION = "1005"
 LAG_DAYS = 7
+INPUTS = (
+    "txn_lines",
+    "promo_plan",
+    "key_families",
+    "product_attributes",
+    "article_assortment",
+    "assortment_hierarchy",
+)
 
 CLASSIFIED_COLUMNS = [
     "customer_id",
@@ -198,18 +206,20 @@ def promo_switching_job(spark: SparkSession, data_dir: str, out_dir: str | None
     Writes the calendar, the numbered offers, the offer universe, classified
     and decomposed offer rows, labelled promo pairs, the weekly switching
     and depth correlation reports, the offer bridge and its report."""
-    out = out_dir or run_dir(spark, "promo_switching", data_dir)
+    run = JobRun(spark, "promo_switching", data_dir, INPUTS, out_dir)
     t = Tables(spark, data_dir)
-    write_table(_calendar(t), f"{out}/calendar")
-    offers = write_table(_offers(t), f"{out}/offers")
-    write_table(pr.offer_universe(offers, t.article_assortment), f"{out}/offer_universe")
-    classified = write_table(_classified(t, offers), f"{out}/classified")
-    decomposed = write_table(_decomposed(classified), f"{out}/decomposed")
-    labelled = write_table(_labelled(decomposed, t, offers), f"{out}/labelled_pairs")
-    fam = write_table(pr.family_assortments(offers, t.article_assortment), f"{out}/family_assortments")
-    write_table(pr.promo_switching_weekly(labelled), f"{out}/switching_weekly")
-    write_table(co.depth_correlation_by_family(labelled, fam), f"{out}/depth_correlation_by_family")
-    write_table(co.depth_correlation_by_assortment(labelled, fam), f"{out}/depth_correlation_by_assortment")
-    bridge = write_table(_bridge(classified, decomposed), f"{out}/bridge")
-    write_table(pr.promo_gain_loss_report(bridge).select(*REPORT_COLUMNS), f"{out}/bridge_report")
-    return write_table(pr.promo_source_share(bridge), f"{out}/source_share")
+    run.write(_calendar(t), "calendar")
+    offers = run.write(_offers(t), "offers")
+    run.write(pr.offer_universe(offers, t.article_assortment), "offer_universe")
+    classified = run.write(_classified(t, offers), "classified")
+    decomposed = run.write(_decomposed(classified), "decomposed")
+    labelled = run.write(_labelled(decomposed, t, offers), "labelled_pairs")
+    fam = run.write(pr.family_assortments(offers, t.article_assortment), "family_assortments")
+    run.write(pr.promo_switching_weekly(labelled), "switching_weekly")
+    run.write(co.depth_correlation_by_family(labelled, fam), "depth_correlation_by_family")
+    run.write(co.depth_correlation_by_assortment(labelled, fam), "depth_correlation_by_assortment")
+    bridge = run.write(_bridge(classified, decomposed), "bridge")
+    run.write(pr.promo_gain_loss_report(bridge).select(*REPORT_COLUMNS), "bridge_report")
+    shares = run.write(pr.promo_source_share(bridge), "source_share")
+    run.finish()
+    return shares

@@ -17,13 +17,15 @@ from switchyard.operators import history as hi
 from switchyard.operators import segmentation as sg
 from switchyard.operators import transitions as tr
 from switchyard.plans import yearly
-from switchyard.plans.common import read_written, run_dir, write_table
+from switchyard.plans.common import JobRun, tables_of
 from switchyard.sources.tables import Tables
 
 ANCHOR = sg.SEGMENTATION_ANCHOR
 DIVISION = "1005"
 PROFILE_AS_OF = ANCHOR - dt.timedelta(days=182)
 NEEDS_BANNER = "super"
+INPUTS = ("basket_lines", "article_assortment", "assortment_hierarchy")
+PROFILE_INPUTS = (*INPUTS, "price_segment_history", "lifestage_history", "needs_snapshots", "needs_names")
 
 
 def _base(t: Tables) -> DataFrame:
@@ -165,37 +167,41 @@ def segmentation_yearly_job(spark: SparkSession, data_dir: str, out_dir: str | N
 
     Writes the qualified basket base, the ranked customer x year table, the
     customer segments, the transitions and the movements."""
-    out = out_dir or run_dir(spark, "segmentation_yearly", data_dir)
+    run = JobRun(spark, "segmentation_yearly", data_dir, INPUTS, out_dir)
     t = Tables(spark, data_dir)
-    base = write_table(_base(t), f"{out}/basket_base", partition_by="year")
-    ranked = write_table(sg.rank_customers(sg.customer_category_pivot(base)), f"{out}/ranked")
-    segments = write_table(sg.customer_segments(ranked), f"{out}/segments")
-    write_table(tr.segment_transitions(segments), f"{out}/transitions")
-    return write_table(tr.tier_movements(segments), f"{out}/movements")
+    base = run.write(_base(t), "basket_base", partition_by="year")
+    ranked = run.write(sg.rank_customers(sg.customer_category_pivot(base)), "ranked")
+    segments = run.write(sg.customer_segments(ranked), "segments")
+    run.write(tr.segment_transitions(segments), "transitions")
+    result = run.write(tr.tier_movements(segments), "movements")
+    run.finish()
+    return result
+
+
+def segmentation_tables(spark: SparkSession, data_dir: str) -> str:
+    """Folder with the tables of the segmentation job, which runs only if the input has changed since."""
+    return tables_of(spark, "segmentation_yearly", data_dir, INPUTS, segmentation_yearly_job)
 
 
 def movements_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Movements written by the segmentation job, running it if needed."""
-    out = run_dir(spark, "segmentation_yearly", data_dir)
-    table = read_written(spark, f"{out}/movements")
-    if table is None:
-        return segmentation_yearly_job(spark, data_dir, out)
-    return table.select(*tr.MOVEMENT_COLUMNS)
+    return spark.read.parquet(f"{segmentation_tables(spark, data_dir)}/movements").select(*tr.MOVEMENT_COLUMNS)
 
 
 def segment_profile_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Profile the tracked customers as of 2022-03-22.
 
     Writes the needs interval table and the profile table."""
-    out = out_dir or run_dir(spark, "segment_profile", data_dir)
+    run = JobRun(spark, "segment_profile", data_dir, PROFILE_INPUTS, out_dir)
     t = Tables(spark, data_dir)
-    intervals = write_table(
-        hi.snapshots_to_intervals(t.needs_snapshots, t.needs_names, NEEDS_BANNER), f"{out}/needs_intervals"
+    intervals = run.write(
+        hi.snapshots_to_intervals(t.needs_snapshots, t.needs_names, NEEDS_BANNER), "needs_intervals"
     )
     profile = hi.profile_as_of(
         movements_table(spark, data_dir), t.price_segment_history, t.lifestage_history, intervals, PROFILE_AS_OF
     )
-    return write_table(profile, f"{out}/profile")
+    result = run.write(profile, "profile")
+    run.finish()
+    return result
 
 
 def segment_switch_in_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -205,7 +211,9 @@ def segment_switch_in_job(spark: SparkSession, data_dir: str, out_dir: str | Non
     Reads the labelled pairs of the yearly gains-and-loss job and the
     movements of the segmentation job (running either if its tables are
     missing) and writes the ranked result."""
-    out = out_dir or run_dir(spark, "segment_switch_in", data_dir)
+    run = JobRun(spark, "segment_switch_in", data_dir, (*INPUTS, "txn_lines"), out_dir)
     labelled = yearly.labelled_pairs_table(spark, data_dir)
     movements = movements_table(spark, data_dir)
-    return write_table(tr.top_switch_in_by_segment(labelled, movements), f"{out}/ranked_switch_in")
+    result = run.write(tr.top_switch_in_by_segment(labelled, movements), "ranked_switch_in")
+    run.finish()
+    return result

@@ -17,11 +17,12 @@ from switchyard.operators import decompose as dc
 from switchyard.operators import lifecycle as lc
 from switchyard.operators import prepare as pp
 from switchyard.operators import switching as sw
-from switchyard.plans.common import read_written, run_dir, write_table
+from switchyard.plans.common import JobRun, tables_of
 from switchyard.sources.tables import Tables
 
 YEARLY_ANCHOR = dt.date(2022, 8, 2)
 DIVISION = "1005"
+INPUTS = ("txn_lines", "article_assortment", "assortment_hierarchy")
 # Default assortments for the single-assortment reports.
 DETAIL_TARGET = "CHICKEN BREAST FILLET"
 EXCLUDED_ASSORTMENT = "CHICKEN BREAST FILLET"
@@ -183,23 +184,21 @@ def gain_loss_yearly_job(spark: SparkSession, data_dir: str, out_dir: str | None
     of existing customers, labelled switching pairs, the assortment and node
     matrices, the bridge and its sorted report.  Each table is read back
     before the next step so that the sales are scanned once."""
-    out = out_dir or run_dir(spark, "gain_loss_yearly", data_dir)
+    run = JobRun(spark, "gain_loss_yearly", data_dir, INPUTS, out_dir)
     t = Tables(spark, data_dir)
-    classified = write_table(_classified(t), f"{out}/classified")
-    decomposed = write_table(_decomposed(classified), f"{out}/decomposed")
-    labelled = write_table(_labelled(decomposed, t.assortment_hierarchy), f"{out}/labelled_pairs")
+    classified = run.write(_classified(t), "classified")
+    decomposed = run.write(_decomposed(classified), "decomposed")
+    labelled = run.write(_labelled(decomposed, t.assortment_hierarchy), "labelled_pairs")
     flows = sw.flow_sums(labelled, t.assortment_hierarchy)
-    write_table(sw.assortment_switching_matrix(flows), f"{out}/assortment_matrix")
-    write_table(sw.node_switching_matrix(flows), f"{out}/node_matrix")
-    bridge = write_table(_bridge(classified, decomposed, t.assortment_hierarchy), f"{out}/bridge")
-    write_table(br.gain_loss_report(bridge), f"{out}/bridge_report")
+    run.write(sw.assortment_switching_matrix(flows), "assortment_matrix")
+    run.write(sw.node_switching_matrix(flows), "node_matrix")
+    bridge = run.write(_bridge(classified, decomposed, t.assortment_hierarchy), "bridge")
+    run.write(br.gain_loss_report(bridge), "bridge_report")
+    run.finish()
     return bridge
 
 
 def labelled_pairs_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Labelled pairs written by the yearly job, running it if needed."""
-    out = run_dir(spark, "gain_loss_yearly", data_dir)
-    table = read_written(spark, f"{out}/bridge_report")
-    if table is None:
-        gain_loss_yearly_job(spark, data_dir, out)
-    return spark.read.parquet(f"{out}/labelled_pairs")
+    """Labelled pairs of the yearly job, which runs only if the input has changed since."""
+    tables = tables_of(spark, "gain_loss_yearly", data_dir, INPUTS, gain_loss_yearly_job)
+    return spark.read.parquet(f"{tables}/labelled_pairs")
