@@ -18,6 +18,7 @@ from switchyard.operators import correlation as co
 from switchyard.operators import decompose as dc
 from switchyard.operators import lifecycle as lc
 from switchyard.operators import promotions as pr
+from switchyard.operators import repeat as rp
 from switchyard.plans.common import JobRun
 from switchyard.sources.tables import Tables
 
@@ -223,3 +224,17 @@ def promo_switching_job(spark: SparkSession, data_dir: str, out_dir: str | None
     shares = run.write(pr.promo_source_share(bridge), "source_share")
     run.finish()
     return shares
+
+
+def promo_repeat_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Customers that each offer won for the product, and how many of them bought it again.
+
+    Writes the offers, the days on which their sales count, and the result."""
+    inputs = ("txn_lines", "promo_plan", "key_families", "product_attributes")
+    run = JobRun(spark, "promo_repeat", data_dir, inputs, out_dir)
+    t = Tables(spark, data_dir)
+    offers = run.write(_offers(t), "offers")
+    periods = run.write(rp.offer_periods(offers, t.promo_plan), "offer_periods")
+    result = run.write(rp.promo_repeat(t.txn_lines, offers, periods, DIVISION), "repeat")
+    run.finish()
+    return result

@@ -263,7 +263,43 @@ SELECT promoted_label, source_of_change, gain_loss_net, total_gain_loss,
 FROM share
 """
 
+PROMO_REPEAT_JOB_SQL = PROMO_STEPS.split("fam AS (")[0].rstrip().rstrip(",") + """
+, sales AS (
+    SELECT DISTINCT customer_id, article_id, district, txn_date FROM txn_lines
+    WHERE division = '1005' AND amount > 0 AND quantity > 0 AND customer_id IS NOT NULL
+),
+buyers AS (
+    SELECT DISTINCT o.*, s.customer_id
+    FROM offers o JOIN sales s ON s.article_id = o.article_id AND s.district = o.district
+                              AND s.txn_date BETWEEN o.promo_start AND o.promo_end
+),
+new_buyers AS (
+    SELECT * FROM buyers b
+    WHERE NOT EXISTS (SELECT 1 FROM sales s WHERE s.customer_id = b.customer_id AND s.article_id = b.article_id
+                      AND s.district = b.district AND s.txn_date BETWEEN b.promo_start - 56 AND b.promo_start - 1)
+),
+later AS (
+    SELECT n.offer_id, n.customer_id,
+           max(CASE WHEN EXISTS (SELECT 1 FROM promo_plan p WHERE p.promo_flag = 1 AND p.product_number = n.product_number
+                                 AND p.district = n.district AND s.txn_date BETWEEN p.promo_start AND p.promo_end)
+                    THEN 0 ELSE 1 END) AS full_price
+    FROM new_buyers n JOIN sales s ON s.customer_id = n.customer_id AND s.article_id = n.article_id
+                                  AND s.district = n.district AND s.txn_date BETWEEN n.promo_end + 1 AND n.promo_end + 56
+    GROUP BY ALL
+),
+counted AS (
+    SELECT o.offer_id, o.product_number, o.district, o.promo_start,
+           (SELECT count(*) FROM buyers b WHERE b.offer_id = o.offer_id) AS n_buyers,
+           (SELECT count(*) FROM new_buyers b WHERE b.offer_id = o.offer_id) AS n_new,
+           (SELECT count(*) FROM later l WHERE l.offer_id = o.offer_id) AS n_repeat,
+           (SELECT count(*) FROM later l WHERE l.offer_id = o.offer_id AND l.full_price = 1) AS n_full_price_repeat
+    FROM offers o
+)
+SELECT *, CASE WHEN n_new > 0 THEN CAST(n_repeat AS DOUBLE) / n_new END AS repeat_rate FROM counted
+"""
+
 ORACLES = {
+    "promo_repeat_job": PROMO_REPEAT_JOB_SQL,
     "promo_calendar": PROMO_CALENDAR_SQL,
     "promo_offers": PROMO_OFFERS_SQL,
     "family_assortments": FAMILY_ASSORTMENTS_SQL,

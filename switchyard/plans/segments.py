@@ -13,8 +13,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from switchyard.operators import affinity as af
 from switchyard.operators import history as hi
 from switchyard.operators import segmentation as sg
+from switchyard.operators import tier_history as th
 from switchyard.operators import transitions as tr
 from switchyard.plans import yearly
 from switchyard.plans.common import JobRun, tables_of
@@ -25,6 +27,8 @@ DIVISION = "1005"
 PROFILE_AS_OF = ANCHOR - dt.timedelta(days=182)
 NEEDS_BANNER = "super"
 INPUTS = ("basket_lines", "article_assortment", "assortment_hierarchy")
+FIRST_TIERS = dt.date(2021, 6, 22)
+LAST_TIERS = ANCHOR  # every 91 days
 PROFILE_INPUTS = (*INPUTS, "price_segment_history", "lifestage_history", "needs_snapshots", "needs_names")
 
 
@@ -217,3 +221,37 @@ def segment_switch_in_job(spark: SparkSession, data_dir: str, out_dir: str | Non
     result = run.write(tr.top_switch_in_by_segment(labelled, movements), "ranked_switch_in")
     run.finish()
     return result
+
+
+def tier_history_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Tier customers every quarter on their last 52 weeks, and keep the tiers as a validity history.
+
+    Writes each quarter's volumes and tiers, and the history."""
+    run = JobRun(spark, "tier_history", data_dir, INPUTS, out_dir)
+    t = Tables(spark, data_dir)
+    n_anchors = (LAST_TIERS - FIRST_TIERS).days // 91 + 1
+    volumes = th.rolling_volumes(
+        t.basket_lines, t.article_assortment, t.assortment_hierarchy, DIVISION, FIRST_TIERS, n_anchors
+    )
+    tiers = run.write(th.anchor_tiers(run.write(volumes, "volumes")), "tiers", partition_by="anchor")
+    history = run.write(th.tier_intervals(tiers, LAST_TIERS), "history")
+    run.finish()
+    return history.select("customer_id", "tier_a", "tier_b", "valid_from", "valid_to")
+
+
+def segment_profile_index_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """How the customers of each last-year tier pair differ from all protein customers of that year.
+
+    Reads the tables of the segmentation job, and writes the profile of all customers and the index."""
+    run = JobRun(spark, "segment_profile_index", data_dir, PROFILE_INPUTS, out_dir)
+    t = Tables(spark, data_dir)
+    tables = segmentation_tables(spark, data_dir)
+    everyone = spark.read.parquet(f"{tables}/segments").where("year = 'LY'")
+    movements = spark.read.parquet(f"{tables}/movements")
+    intervals = hi.snapshots_to_intervals(t.needs_snapshots, t.needs_names, NEEDS_BANNER)
+    profile = run.write(
+        af.customer_attributes(everyone, t.price_segment_history, t.lifestage_history, intervals, PROFILE_AS_OF), "profile"
+    )
+    index = run.write(af.affinity_index(profile, movements, ["tier_a_before", "tier_b_before"]), "index")
+    run.finish()
+    return index

@@ -268,6 +268,72 @@ LEFT JOIN intervals n
       AND DATE '2022-03-22' > n.valid_after AND DATE '2022-03-22' <= n.valid_to
 """
 
+SEGMENT_PROFILE_INDEX_JOB_SQL = SEGMENT_STEPS + """
+, everyone AS (SELECT DISTINCT customer_id FROM segments WHERE year = 'LY'),
+valid AS (
+    SELECT customer_id, 'price_segment' AS dimension, price_segment AS value FROM price_segment_history
+    WHERE DATE '2022-03-22' BETWEEN valid_from AND valid_to
+    UNION
+    SELECT customer_id, 'lifestage', lifestage FROM lifestage_history WHERE DATE '2022-03-22' BETWEEN valid_from AND valid_to
+    UNION
+    SELECT CAST(customer_id AS VARCHAR), 'needs_group', needs_group FROM intervals
+    WHERE valid_after < DATE '2022-03-22' AND DATE '2022-03-22' <= valid_to
+),
+dimensions AS (SELECT unnest(['price_segment', 'lifestage', 'needs_group']) AS dimension),
+profile AS (
+    SELECT e.customer_id, d.dimension, coalesce(v.value, 'NO SEGMENT') AS value
+    FROM everyone e CROSS JOIN dimensions d
+    LEFT JOIN valid v ON v.customer_id = e.customer_id AND v.dimension = d.dimension
+),
+benchmark AS (
+    SELECT dimension, value, count(DISTINCT customer_id) / (SELECT count(*) FROM everyone)::DOUBLE AS benchmark_share
+    FROM profile GROUP BY dimension, value
+),
+sizes AS (SELECT tier_a_before, tier_b_before, count(DISTINCT customer_id) AS n FROM movements GROUP BY ALL),
+cells AS (
+    SELECT m.tier_a_before, m.tier_b_before, p.dimension, p.value, count(DISTINCT m.customer_id) AS n_customers
+    FROM movements m JOIN profile p USING (customer_id) GROUP BY ALL
+)
+SELECT c.*, c.n_customers / s.n::DOUBLE AS share, b.benchmark_share,
+       100 * (c.n_customers / s.n::DOUBLE) / b.benchmark_share AS affinity_index
+FROM cells c JOIN sizes s USING (tier_a_before, tier_b_before) JOIN benchmark b USING (dimension, value)
+"""
+
+TIER_HISTORY_JOB_SQL = """
+WITH anchors AS (SELECT CAST(i AS INTEGER) AS i, DATE '2021-06-22' + CAST(91 * i AS INTEGER) AS anchor FROM range(6) r(i)),
+volumes AS (
+    SELECT b.customer_id, n.i, n.anchor,
+           coalesce(sum(CASE WHEN h.product_group = 'Poultry' THEN CAST(b.volume AS DECIMAL(28,9)) END), 0) AS volume_a,
+           coalesce(sum(CASE WHEN h.product_group = 'Red meat' THEN CAST(b.volume AS DECIMAL(28,9)) END), 0) AS volume_b
+    FROM basket_lines b
+    JOIN anchors n ON b.txn_date BETWEEN n.anchor - 363 AND n.anchor
+    JOIN article_assortment a ON b.article_id = a.article_id
+    LEFT JOIN assortment_hierarchy h ON a.assortment = h.assortment
+    WHERE b.customer_id IS NOT NULL AND b.division = '1005' AND b.amount > 0 AND b.quantity > 0
+    GROUP BY ALL
+),
+percentiles AS (
+    SELECT customer_id, i, anchor,
+           row_number() OVER (PARTITION BY i ORDER BY volume_a, customer_id) / (count(*) OVER (PARTITION BY i))::DOUBLE AS p_a,
+           row_number() OVER (PARTITION BY i ORDER BY volume_b, customer_id) / (count(*) OVER (PARTITION BY i))::DOUBLE AS p_b
+    FROM volumes
+),
+tiers AS (
+    SELECT customer_id, i, anchor,
+           CASE WHEN p_a < 0.5e0 THEN 'LIGHT' WHEN p_a < 0.8e0 THEN 'MEDIUM' ELSE 'HEAVY' END || ' POULTRY' AS tier_a,
+           CASE WHEN p_b < 0.5e0 THEN 'LIGHT' WHEN p_b < 0.8e0 THEN 'MEDIUM' ELSE 'HEAVY' END || ' RED MEAT' AS tier_b
+    FROM percentiles
+),
+changes AS (
+    SELECT *, CASE WHEN lag(i) OVER w = i - 1 AND lag(tier_a) OVER w = tier_a AND lag(tier_b) OVER w = tier_b THEN 0 ELSE 1 END AS new
+    FROM tiers WINDOW w AS (PARTITION BY customer_id ORDER BY i)
+),
+runs AS (SELECT *, sum(new) OVER (PARTITION BY customer_id ORDER BY i) AS run FROM changes)
+SELECT customer_id, tier_a, tier_b, min(anchor) AS valid_from,
+       CASE WHEN max(i) = 5 THEN DATE '9999-12-31' ELSE max(anchor) + 90 END AS valid_to
+FROM runs GROUP BY customer_id, run, tier_a, tier_b
+"""
+
 CATALOG_INTEGRITY_CHECK_SQL = """
 WITH counts AS (SELECT assortment, count(*) AS n FROM article_assortment GROUP BY assortment)
 SELECT c.assortment, 'no_hierarchy' AS issue, CAST(c.n AS BIGINT) AS n_articles
@@ -360,6 +426,8 @@ FROM (SELECT m.tier_a_before, m.tier_b_before, l.target_assortment,
 """
 
 ORACLES = {
+    "segment_profile_index_job": SEGMENT_PROFILE_INDEX_JOB_SQL,
+    "tier_history_job": TIER_HISTORY_JOB_SQL,
     "segment_switch_in_job": SEGMENT_SWITCH_IN_JOB_SQL,
     "basket_base": BASKET_BASE_SQL,
     "tag_periods": TAG_PERIODS_SQL,

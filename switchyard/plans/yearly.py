@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from switchyard.operators import bridge as br
+from switchyard.operators import clustering as cl
 from switchyard.operators import decompose as dc
 from switchyard.operators import lifecycle as lc
 from switchyard.operators import prepare as pp
@@ -202,3 +203,20 @@ def labelled_pairs_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled pairs of the yearly job, which runs only if the input has changed since."""
     tables = tables_of(spark, "gain_loss_yearly", data_dir, INPUTS, gain_loss_yearly_job)
     return spark.read.parquet(f"{tables}/labelled_pairs")
+
+
+def assortment_distances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far apart any two assortments are by who buys them."""
+    return cl.buying_distances(cl.common_buyers(_qualified(Tables(spark, data_dir))))
+
+
+def assortment_tree_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Group assortments that the same customers buy into a tree, merge by merge.
+
+    Writes the counts of common buyers, the distance of every two assortments, and the tree."""
+    run = JobRun(spark, "assortment_tree", data_dir, ("txn_lines", "article_assortment"), out_dir)
+    counts = run.write(cl.common_buyers(_qualified(Tables(spark, data_dir))), "common_buyers")
+    distances = run.write(cl.buying_distances(counts), "distances")
+    tree = run.write(cl.assortment_tree(distances), "tree")
+    run.finish()
+    return tree

@@ -204,7 +204,23 @@ BRIDGE_EXCLUDING_ASSORTMENT_SQL = YEARLY_STEPS.replace(
     "t.txn_date BETWEEN DATE '2020-08-05' AND DATE '2022-08-02' AND a.assortment <> 'CHICKEN BREAST FILLET'",
 ) + "SELECT * FROM bridge"
 
+ASSORTMENT_DISTANCES_SQL = YEARLY_STEPS + """
+, buyers AS (SELECT DISTINCT customer_id, assortment FROM qualified WHERE customer_id IS NOT NULL),
+flags AS (
+    SELECT c.customer_id, a.assortment, CASE WHEN b.customer_id IS NULL THEN 0 ELSE 1 END AS bought
+    FROM (SELECT DISTINCT customer_id FROM buyers) c CROSS JOIN (SELECT DISTINCT assortment FROM buyers) a
+    LEFT JOIN buyers b ON b.customer_id = c.customer_id AND b.assortment = a.assortment
+),
+correlations AS (
+    SELECT l.assortment AS "left", r.assortment AS "right", min(l.bought) = 1 OR min(r.bought) = 1 AS everyone,
+           CASE WHEN min(l.bought) = 1 OR min(r.bought) = 1 THEN 0 ELSE corr(l.bought, r.bought) END AS r
+    FROM flags l JOIN flags r ON l.customer_id = r.customer_id AND l.assortment < r.assortment GROUP BY ALL
+)
+SELECT "left", "right", 1 - r::DOUBLE AS distance FROM correlations
+"""
+
 ORACLES = {
+    "assortment_distances": ASSORTMENT_DISTANCES_SQL,
     "qualify_transactions": QUALIFY_TRANSACTIONS_SQL,
     "tag_pre_post": TAG_PRE_POST_SQL,
     "pre_post_volume": PRE_POST_VOLUME_SQL,
