@@ -44,9 +44,11 @@ def correlate_points(
     y: str,
     tiebreak: Sequence[str],
     ties: str = "first",
+    *more: Column,
 ) -> DataFrame:
     """Per group: n, Spearman 1 - 6 sum d^2 / (n (n^2 - 1)) on descending
-    positions (NULL for n = 1), Pearson on the values, and the sum of ``y``."""
+    positions (NULL for n = 1), Pearson on the values, the sum of ``y``, and the
+    aggregates ``more``."""
     ranked = points.withColumn("_px", positions_descending(group, x, tiebreak, ties)).withColumn(
         "_py", positions_descending(group, y, tiebreak, ties)
     )
@@ -57,4 +59,5 @@ def correlate_points(
         F.when(n > 1, F.lit(1.0) - F.lit(6.0) * d2 / (n * (n * n - F.lit(1))).cast("double")).alias("spearman"),
         guarded_pearson(x, y).alias("pearson"),
         exact_sum(y).alias("total_flow"),
+        *more,
     )

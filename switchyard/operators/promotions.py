@@ -91,20 +91,27 @@ def article_of_product(product_number: str = "product_number", suffix_len: int =
     return F.expr(f"substring({product_number}, 1, length({product_number}) - {int(suffix_len)})")
 
 
-def promo_offers(calendar: DataFrame, product_attributes: DataFrame, suffix_len: int = 3) -> DataFrame:
+def promo_offers(
+    calendar: DataFrame, product_attributes: DataFrame, suffix_len: int = 3, master: DataFrame | None = None
+) -> DataFrame:
     """Calendar rows with subcategory and article, deduplicated and numbered.
 
+    The article is the product number without its suffix or, with ``master``
+    (``product_number`` and ``article_id``), each article that the master gives
+    the product; a product that the master lacks has no offer.
+
     offer_id is the position in the order of all eleven columns (NULLs
     first), so it is repeatable.  The plan grows with products x districts x
     weeks, so the numbering is spread over range partitions instead of a
     global window, which would sort every offer in one task.
     """
-    rows = (
-        calendar.join(product_attributes.select("product_number", "subcategory"), "product_number")
-        .withColumn("article_id", article_of_product("product_number", suffix_len))
-        .select(*OFFER_ORDER)
-        .distinct()
-    )
+    rows = calendar.join(product_attributes.select("product_number", "subcategory"), "product_number")
+    if master is None:
+        rows = rows.withColumn("article_id", article_of_product("product_number", suffix_len))
+    else:
+        articles = master.select("product_number", "article_id").distinct()
+        rows = rows.join(broadcast_if_bounded(articles), "product_number")
+    rows = rows.select(*OFFER_ORDER).distinct()
     numbered = row_number_and_rank(rows, [], OFFER_ORDER[0], OFFER_ORDER[1:], "offer_id")
     return numbered.select("offer_id", *OFFER_ORDER)
 

@@ -84,15 +84,15 @@ def recode_category(product_group: Column) -> Column:
     )
 
 
-def basket_base(
+def qualified_baskets(
     basket_lines: DataFrame,
     assortment: DataFrame,
     hierarchy: DataFrame,
     anchor: dt.date = SEGMENTATION_ANCHOR,
     division: str = "1005",
 ) -> DataFrame:
-    """Qualified protein lines of the two years to ``anchor`` of known
-    customers, summed over the descriptive columns."""
+    """Qualified protein lines of the two years to ``anchor`` of known customers,
+    with their category and periods.  Totals are summed from these directly."""
     d = F.col("txn_date")
     lines = basket_lines.filter(
         F.col("customer_id").isNotNull()
@@ -102,10 +102,14 @@ def basket_base(
     catalogue = broadcast_if_bounded(assortment.select("article_id", F.col("assortment").alias("_listed")))
     tree = broadcast_if_bounded(hierarchy.select(F.col("assortment"), "node", "product_group"))
     joined = lines.join(catalogue, "article_id").join(tree, F.col("_listed") == F.col("assortment"), "left")
-    tagged = joined.withColumn("category", recode_category(F.col("product_group"))).withColumn(
+    return joined.withColumn("category", recode_category(F.col("product_group"))).withColumn(
         "half_year", half_year_label(d, anchor)
     ).withColumn("year", year_label(d, anchor))
-    return tagged.groupBy(*BASE_KEYS).agg(
+
+
+def basket_base(lines: DataFrame) -> DataFrame:
+    """Qualified lines summed over the descriptive columns."""
+    return lines.groupBy(*BASE_KEYS).agg(
         exact_sum("amount").alias("amount"),
         exact_sum("volume").alias("volume"),
         exact_sum("quantity").alias("quantity"),
@@ -169,6 +173,41 @@ def buyer_average(ranked: DataFrame) -> DataFrame:
     )
 
 
+def category_buyers(lines: DataFrame) -> DataFrame:
+    """Per year and category: buyers, their share of the year's customers, and how much and how often one buys.
+
+    A buyer's volume in the category is above 0."""
+    bought = (
+        lines.groupBy("year", "category", "customer_id")
+        .agg(
+            exact_sum("volume").alias("volume"),
+            exact_sum("amount").alias("amount"),
+            F.countDistinct("basket_id").alias("n_baskets"),
+        )
+        .where(F.col("volume") > 0)
+    )
+    customers = broadcast_if_bounded(lines.groupBy("year").agg(F.countDistinct("customer_id").alias("n")))
+    return (
+        bought.groupBy("year", "category")
+        .agg(
+            F.count(F.lit(1)).alias("n_buyers"),
+            exact_mean("volume").alias("mean_volume"),
+            exact_mean("amount").alias("mean_amount"),
+            exact_mean("n_baskets").alias("mean_baskets"),
+        )
+        .join(customers, "year")
+        .select(
+            "year",
+            "category",
+            "n_buyers",
+            safe_ratio("n_buyers", "n").alias("penetration"),
+            "mean_volume",
+            "mean_amount",
+            "mean_baskets",
+        )
+    )
+
+
 def percentile(rn: str, n: str = "n_customers") -> Column:
     return F.col(rn).cast("double") / F.col(n).cast("double")
 

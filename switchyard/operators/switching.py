@@ -22,8 +22,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from switchyard.functions.joins import broadcast_if_bounded
-from switchyard.functions.numeric import MEASURE_TYPE
-from switchyard.operators.labels import OTHER
+from switchyard.functions.numeric import MEASURE_TYPE, ZERO_TOLERANCE
+from switchyard.operators.labels import OTHER, PROMO_SUFFIX
 from switchyard.operators.lifecycle import YEARLY_SCOPE
 
 
@@ -200,3 +200,66 @@ def customer_switching_detail(labelled: DataFrame, target_assortment: str) -> Da
         & F.col("source_assortment").isNotNull()
         & (F.col("flow") != 0)
     ).select("customer_id", "target_assortment", "source_assortment", "flow", "source_product_group")
+
+
+def customer_switching_trace(pairs: DataFrame, customer_id: str | None = None, leave_out: str = PROMO_SUFFIX) -> DataFrame:
+    """All pairs of one customer, but for sources whose name contains ``leave_out``.
+
+    By default the customer is the first, by id, with a flow that is not 0.  Flows stay as
+    they were worked out over all sources.  A target without a source left has one row,
+    with a NULL source and flow 0."""
+    if customer_id is None:
+        first = pairs.where(F.abs("flow") > ZERO_TOLERANCE).agg(F.min("customer_id").alias("customer_id"))
+        own = pairs.join(F.broadcast(first), "customer_id", "left_semi")
+    else:
+        own = pairs.where(F.col("customer_id") == customer_id)
+    wanted = F.col("source_assortment").isNotNull() & ~F.col("source_assortment").contains(leave_out)
+    kept = F.collect_list(F.when(wanted, F.struct("source_assortment", "flow")))
+    return (
+        own.groupBy("customer_id", "launch_date", "target_assortment")
+        .agg(kept.alias("_kept"))
+        .select("customer_id", "launch_date", "target_assortment", F.explode_outer("_kept").alias("_s"))
+        .select(
+            "customer_id",
+            "launch_date",
+            "target_assortment",
+            "_s.source_assortment",
+            F.coalesce("_s.flow", F.lit(0.0)).alias("flow"),
+        )
+    )
+
+
+def switched_customers(labelled: DataFrame, source_group: str, target_group: str) -> DataFrame:
+    """Known customers who on balance moved from one product group to another.
+
+    ``main_source`` and ``main_target`` are the assortments with the largest flow out
+    and in; equal ones go by name.  A customer's windows hold pairs of assortments, so
+    they are bounded by the catalogue."""
+    flow = F.sum(F.col("flow").cast(MEASURE_TYPE))
+    pairs = (
+        labelled.where(
+            F.col("customer_id").isNotNull()
+            & (F.col("source_product_group") == source_group)
+            & (F.col("target_product_group") == target_group)
+        )
+        .groupBy("customer_id", "source_assortment", "target_assortment")
+        .agg(flow.alias("_flow"))
+    )
+
+    def largest(end: str) -> Column:
+        return F.min(F.struct((-F.col(f"_{end}")).alias("_least"), F.col(f"{end}_assortment").alias("name")))["name"]
+
+    def total(*keys: str) -> Column:
+        return F.sum("_flow").over(Window.partitionBy("customer_id", *keys))
+
+    return (
+        pairs.withColumn("_source", total("source_assortment"))
+        .withColumn("_target", total("target_assortment"))
+        .groupBy("customer_id")
+        .agg(
+            F.sum("_flow").cast("double").alias("net_flow"),
+            largest("source").alias("main_source"),
+            largest("target").alias("main_target"),
+        )
+        .where(F.col("net_flow") > ZERO_TOLERANCE)
+    )

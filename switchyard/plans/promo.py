@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from switchyard.operators import bridge as br
 from switchyard.operators import correlation as co
@@ -25,6 +26,7 @@ from switchyard.sources.tables import Tables
 PROMO_ANCHOR = dt.date(2022, 7, 29)
 DIVISION = "1005"
 LAG_DAYS = 7
+EXCLUDED_ASSORTMENT = "CHICKEN BREAST FILLET"
 INPUTS = (
     "txn_lines",
     "promo_plan",
@@ -72,8 +74,11 @@ def _offers(t: Tables) -> DataFrame:
     return pr.promo_offers(_calendar(t), t.product_attributes)
 
 
-def _classified(t: Tables, offers: DataFrame) -> DataFrame:
-    volumes = pr.promo_pre_post_volume(t.txn_lines, offers, t.article_assortment, DIVISION)
+def _classified(t: Tables, offers: DataFrame, exclude: str | None = None) -> DataFrame:
+    listed = t.article_assortment
+    if exclude is not None:  # the offer's own article counts under its label, listed or not
+        listed = listed.where(F.col("assortment") != exclude)
+    volumes = pr.promo_pre_post_volume(t.txn_lines, offers, listed, DIVISION)
     return lc.classify_customers(volumes, lc.OFFER_SCOPE).select(*CLASSIFIED_COLUMNS)
 
 
@@ -89,10 +94,12 @@ def _bridge(classified: DataFrame, decomposed: DataFrame) -> DataFrame:
     return br.gain_loss_bridge(classified, decomposed, ["offer_id", "launch_date"]).select(*BRIDGE_COLUMNS)
 
 
-def _chain(spark: SparkSession, data_dir: str) -> tuple[Tables, DataFrame, DataFrame, DataFrame]:
+def _chain(
+    spark: SparkSession, data_dir: str, exclude: str | None = None
+) -> tuple[Tables, DataFrame, DataFrame, DataFrame]:
     t = Tables(spark, data_dir)
     offers = _offers(t)
-    classified = _classified(t, offers)
+    classified = _classified(t, offers, exclude)
     return t, offers, classified, _decomposed(classified)
 
 
@@ -104,6 +111,13 @@ def promo_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     return _offers(Tables(spark, data_dir))
 
 
+def promo_offers_by_master(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offers whose articles come from the products of the basket lines, not from the product number."""
+    t = Tables(spark, data_dir)
+    master = t.basket_lines.where(F.col("division") == DIVISION).select("product_number", "article_id").distinct()
+    return pr.promo_offers(_calendar(t), t.product_attributes, master=master)
+
+
 def family_assortments(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return pr.family_assortments(_offers(t), t.article_assortment)
@@ -171,7 +185,13 @@ def depth_correlation_by_family(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def depth_correlation_by_assortment(spark: SparkSession, data_dir: str) -> DataFrame:
-    return co.depth_correlation_by_assortment(*_correlation_inputs(spark, data_dir))
+    return co.depth_correlation_by_assortment(*_correlation_inputs(spark, data_dir)).drop("n_dates")
+
+
+def depth_correlation_by_assortment_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Depth correlation per usual assortment, each pair counted once, with the number of launch dates."""
+    found = co.depth_correlation_by_assortment(*_correlation_inputs(spark, data_dir), dedupe=True)
+    return found.select("assortment", "source_product_group", "n", "n_dates", "spearman", "pearson", "total_flow")
 
 
 def depth_correlation_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,6 +207,14 @@ def promo_gain_loss_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     return _bridge(classified, decomposed)
 
 
+def promo_bridge_excluding_assortment(
+    spark: SparkSession, data_dir: str, assortment: str = EXCLUDED_ASSORTMENT
+) -> DataFrame:
+    """The offer bridge worked out again without the sales of one assortment."""
+    _, _, classified, decomposed = _chain(spark, data_dir, assortment)
+    return _bridge(classified, decomposed)
+
+
 def promo_gain_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return pr.promo_gain_loss_report(promo_gain_loss_bridge(spark, data_dir)).select(*REPORT_COLUMNS)
 
@@ -218,7 +246,7 @@ def promo_switching_job(spark: SparkSession, data_dir: str, out_dir: str | None
     fam = run.write(pr.family_assortments(offers, t.article_assortment), "family_assortments")
     run.write(pr.promo_switching_weekly(labelled), "switching_weekly")
     run.write(co.depth_correlation_by_family(labelled, fam), "depth_correlation_by_family")
-    run.write(co.depth_correlation_by_assortment(labelled, fam), "depth_correlation_by_assortment")
+    run.write(co.depth_correlation_by_assortment(labelled, fam).drop("n_dates"), "depth_correlation_by_assortment")
     bridge = run.write(_bridge(classified, decomposed), "bridge")
     run.write(pr.promo_gain_loss_report(bridge).select(*REPORT_COLUMNS), "bridge_report")
     shares = run.write(pr.promo_source_share(bridge), "source_share")

@@ -219,6 +219,28 @@ DEPTH_CORRELATION_AVERAGE_TIES_SQL = PROMO_STEPS + _depth_correlation(
     "fam_rows", "promoted_label, source_product_group", "promoted_label, source_product_group, launch_date", True
 )
 
+DEPTH_CORRELATION_BY_ASSORTMENT_DEDUP_SQL = PROMO_STEPS + """
+, once AS (
+    SELECT l.*, f.assortment
+    FROM labelled l JOIN (SELECT DISTINCT family_desc, assortment FROM fam) f
+      ON l.promoted_label = f.family_desc || '-On Promo week'
+)
+""" + _depth_correlation(
+    "once", "assortment, source_product_group", "assortment, source_product_group, launch_date, promoted_label"
+).replace("CAST(count(*) AS BIGINT) AS n,", "CAST(count(*) AS BIGINT) AS n, count(DISTINCT launch_date) AS n_dates,")
+
+PROMO_BRIDGE_EXCLUDING_ASSORTMENT_SQL = PROMO_STEPS.replace(
+    "WHERE s.division = '1005'", "WHERE u.assortment <> 'CHICKEN BREAST FILLET' AND s.division = '1005'"
+) + "SELECT * FROM bridge"
+
+PROMO_OFFERS_BY_MASTER_SQL = PROMO_STEPS.replace(
+    "substring(c.product_number, 1, length(c.product_number) - 3) AS article_id", "m.article_id"
+).replace(
+    "FROM calendar c JOIN",
+    "FROM calendar c JOIN (SELECT DISTINCT product_number, article_id FROM basket_lines WHERE division = '1005') m"
+    " ON m.product_number = c.product_number JOIN",
+) + "SELECT * FROM offers"
+
 PROMO_GAIN_LOSS_BRIDGE_SQL = PROMO_STEPS + "SELECT * FROM bridge"
 
 PROMO_GAIN_LOSS_REPORT_SQL = PROMO_STEPS + """
@@ -299,6 +321,9 @@ SELECT *, CASE WHEN n_new > 0 THEN CAST(n_repeat AS DOUBLE) / n_new END AS repea
 """
 
 ORACLES = {
+    "depth_correlation_by_assortment_dedup": DEPTH_CORRELATION_BY_ASSORTMENT_DEDUP_SQL,
+    "promo_bridge_excluding_assortment": PROMO_BRIDGE_EXCLUDING_ASSORTMENT_SQL,
+    "promo_offers_by_master": PROMO_OFFERS_BY_MASTER_SQL,
     "promo_repeat_job": PROMO_REPEAT_JOB_SQL,
     "promo_calendar": PROMO_CALENDAR_SQL,
     "promo_offers": PROMO_OFFERS_SQL,

@@ -32,12 +32,12 @@ LAST_TIERS = ANCHOR  # every 91 days
 PROFILE_INPUTS = (*INPUTS, "price_segment_history", "lifestage_history", "needs_snapshots", "needs_names")
 
 
-def _base(t: Tables) -> DataFrame:
-    return sg.basket_base(t.basket_lines, t.article_assortment, t.assortment_hierarchy, ANCHOR, DIVISION)
+def _lines(t: Tables) -> DataFrame:
+    return sg.qualified_baskets(t.basket_lines, t.article_assortment, t.assortment_hierarchy, ANCHOR, DIVISION)
 
 
 def _pivot(t: Tables) -> DataFrame:
-    return sg.customer_category_pivot(_base(t))
+    return sg.customer_category_pivot(_lines(t))
 
 
 def _ranked(t: Tables) -> DataFrame:
@@ -45,7 +45,7 @@ def _ranked(t: Tables) -> DataFrame:
 
 
 def basket_base(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _base(Tables(spark, data_dir))
+    return sg.basket_base(_lines(Tables(spark, data_dir)))
 
 
 def tag_periods(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,11 +53,11 @@ def tag_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def period_category_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sg.category_totals(basket_base(spark, data_dir), "volume")
+    return sg.category_totals(_lines(Tables(spark, data_dir)), "volume")
 
 
 def period_category_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sg.category_totals(basket_base(spark, data_dir), "amount")
+    return sg.category_totals(_lines(Tables(spark, data_dir)), "amount")
 
 
 def customer_category_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,6 +68,11 @@ def rank_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ranked(Tables(spark, data_dir))
 
 
+def category_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many customers buy each category in a year, and how much and how often."""
+    return sg.category_buyers(_lines(Tables(spark, data_dir)))
+
+
 def buyer_average(spark: SparkSession, data_dir: str) -> DataFrame:
     return sg.buyer_average(rank_customers(spark, data_dir))
 
@@ -149,16 +154,16 @@ def up_down_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_category_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    base = _base(t)
-    movements = tr.tier_movements(sg.customer_segments(sg.rank_customers(sg.customer_category_pivot(base))))
-    return tr.segment_category_volume(base, movements)
+    lines = _lines(t)
+    movements = tr.tier_movements(sg.customer_segments(sg.rank_customers(sg.customer_category_pivot(lines))))
+    return tr.segment_category_volume(lines, movements)
 
 
 def segment_customer_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    base = _base(t)
-    movements = tr.tier_movements(sg.customer_segments(sg.rank_customers(sg.customer_category_pivot(base))))
-    return tr.segment_customer_volume(base, movements)
+    lines = _lines(t)
+    movements = tr.tier_movements(sg.customer_segments(sg.rank_customers(sg.customer_category_pivot(lines))))
+    return tr.segment_customer_volume(lines, movements)
 
 
 def snapshots_to_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,7 +178,7 @@ def segmentation_yearly_job(spark: SparkSession, data_dir: str, out_dir: str | N
     customer segments, the transitions and the movements."""
     run = JobRun(spark, "segmentation_yearly", data_dir, INPUTS, out_dir)
     t = Tables(spark, data_dir)
-    base = run.write(_base(t), "basket_base", partition_by="year")
+    base = run.write(sg.basket_base(_lines(t)), "basket_base", partition_by="year")
     ranked = run.write(sg.rank_customers(sg.customer_category_pivot(base)), "ranked")
     segments = run.write(sg.customer_segments(ranked), "segments")
     run.write(tr.segment_transitions(segments), "transitions")

@@ -268,6 +268,17 @@ LEFT JOIN intervals n
       AND DATE '2022-03-22' > n.valid_after AND DATE '2022-03-22' <= n.valid_to
 """
 
+CATEGORY_BUYERS_SQL = SEGMENT_STEPS + """
+, sums AS (
+    SELECT year, category, customer_id, sum(volume) AS volume, sum(amount) AS amount, count(DISTINCT basket_id) AS n_baskets
+    FROM base GROUP BY ALL
+)
+SELECT year, category, count(*) AS n_buyers,
+       count(*) / (SELECT count(DISTINCT customer_id) FROM base b WHERE b.year = s.year)::DOUBLE AS penetration,
+       avg(volume) AS mean_volume, avg(amount) AS mean_amount, avg(n_baskets) AS mean_baskets
+FROM sums s WHERE volume > 0 GROUP BY year, category
+"""
+
 SEGMENT_PROFILE_INDEX_JOB_SQL = SEGMENT_STEPS + """
 , everyone AS (SELECT DISTINCT customer_id FROM segments WHERE year = 'LY'),
 valid AS (
@@ -426,6 +437,7 @@ FROM (SELECT m.tier_a_before, m.tier_b_before, l.target_assortment,
 """
 
 ORACLES = {
+    "category_buyers": CATEGORY_BUYERS_SQL,
     "segment_profile_index_job": SEGMENT_PROFILE_INDEX_JOB_SQL,
     "tier_history_job": TIER_HISTORY_JOB_SQL,
     "segment_switch_in_job": SEGMENT_SWITCH_IN_JOB_SQL,

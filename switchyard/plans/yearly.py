@@ -18,6 +18,7 @@ from switchyard.operators import decompose as dc
 from switchyard.operators import lifecycle as lc
 from switchyard.operators import prepare as pp
 from switchyard.operators import switching as sw
+from switchyard.operators.labels import POULTRY_GROUP, RED_MEAT_GROUP
 from switchyard.plans.common import JobRun, tables_of
 from switchyard.sources.tables import Tables
 
@@ -151,6 +152,16 @@ def customer_switching_detail(spark: SparkSession, data_dir: str, target: str =
     return sw.customer_switching_detail(label_pairs(spark, data_dir), target)
 
 
+def customer_switching_trace(spark: SparkSession, data_dir: str, customer_id: str | None = None) -> DataFrame:
+    """One customer's switching between assortments, to check the split by hand."""
+    return sw.customer_switching_trace(switching_pairs(spark, data_dir), customer_id)
+
+
+def red_meat_to_poultry_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers who switched from red meat to poultry, with the main assortments left and entered."""
+    return sw.switched_customers(label_pairs(spark, data_dir), RED_MEAT_GROUP, POULTRY_GROUP)
+
+
 def gain_loss_bridge(spark: SparkSession, data_dir: str, exclude: str | None = None) -> DataFrame:
     """The labelled bridge computed lazily (no tables written)."""
     t = Tables(spark, data_dir)

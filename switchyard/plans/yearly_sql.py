@@ -204,6 +204,33 @@ BRIDGE_EXCLUDING_ASSORTMENT_SQL = YEARLY_STEPS.replace(
     "t.txn_date BETWEEN DATE '2020-08-05' AND DATE '2022-08-02' AND a.assortment <> 'CHICKEN BREAST FILLET'",
 ) + "SELECT * FROM bridge"
 
+CUSTOMER_SWITCHING_TRACE_SQL = YEARLY_STEPS + """
+, own AS (SELECT * FROM labelled WHERE customer_id = (SELECT min(customer_id) FROM labelled WHERE abs(flow) > 1e-9)),
+kept AS (SELECT * FROM own WHERE source_assortment NOT LIKE '%-On Promo week%')
+SELECT t.customer_id, t.launch_date, t.target_assortment, k.source_assortment, coalesce(k.flow, 0) AS flow
+FROM (SELECT DISTINCT customer_id, launch_date, target_assortment FROM own) t
+LEFT JOIN kept k ON k.target_assortment = t.target_assortment
+"""
+
+RED_MEAT_TO_POULTRY_CUSTOMERS_SQL = YEARLY_STEPS + """
+, moved AS (
+    SELECT customer_id, source_assortment, target_assortment, CAST(flow AS DECIMAL(28,9)) AS flow FROM labelled
+    WHERE customer_id IS NOT NULL AND source_product_group = 'Red meat' AND target_product_group = 'Poultry'
+),
+sources AS (
+    SELECT customer_id, source_assortment, row_number() OVER (PARTITION BY customer_id ORDER BY flow DESC, source_assortment) AS n
+    FROM (SELECT customer_id, source_assortment, sum(flow) AS flow FROM moved GROUP BY customer_id, source_assortment)
+),
+targets AS (
+    SELECT customer_id, target_assortment, row_number() OVER (PARTITION BY customer_id ORDER BY flow DESC, target_assortment) AS n
+    FROM (SELECT customer_id, target_assortment, sum(flow) AS flow FROM moved GROUP BY customer_id, target_assortment)
+)
+SELECT m.customer_id, m.net_flow, s.source_assortment AS main_source, t.target_assortment AS main_target
+FROM (SELECT customer_id, sum(flow)::DOUBLE AS net_flow FROM moved GROUP BY customer_id HAVING sum(flow) > 1e-9) m
+JOIN sources s ON s.customer_id = m.customer_id AND s.n = 1
+JOIN targets t ON t.customer_id = m.customer_id AND t.n = 1
+"""
+
 ASSORTMENT_DISTANCES_SQL = YEARLY_STEPS + """
 , buyers AS (SELECT DISTINCT customer_id, assortment FROM qualified WHERE customer_id IS NOT NULL),
 flags AS (
@@ -220,6 +247,8 @@ SELECT "left", "right", 1 - r::DOUBLE AS distance FROM correlations
 """
 
 ORACLES = {
+    "customer_switching_trace": CUSTOMER_SWITCHING_TRACE_SQL,
+    "red_meat_to_poultry_customers": RED_MEAT_TO_POULTRY_CUSTOMERS_SQL,
     "assortment_distances": ASSORTMENT_DISTANCES_SQL,
     "qualify_transactions": QUALIFY_TRANSACTIONS_SQL,
     "tag_pre_post": TAG_PRE_POST_SQL,

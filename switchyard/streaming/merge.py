@@ -4,9 +4,13 @@ Without a transactional table format, a merge by key is a rewrite of the
 partitions the batch touches: read those partitions, combine them with the
 batch, reduce to one row per key, and overwrite just those partitions
 (dynamic partition overwrite).  Applying the same batch twice, or batches in
-any order, gives the same table.  The combined rows are checkpointed to the
-shared folder before the overwrite, so the write never reads the files it
-replaces.
+any order, gives the same table.
+
+An overwrite first removes the old files of a partition, so a stop in the middle
+could lose them.  The combined rows are therefore written to a folder of their
+own beside the table first, with a digest that says that they are complete, and
+the table is overwritten from there.  :func:`finish_merge` repeats the last
+overwrite, which changes nothing if it had ended; a stream calls it when it starts.
 """
 
 from __future__ import annotations
@@ -19,8 +23,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from switchyard.functions.session import ensure_checkpoint_dir
-
 
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a Parquet table, False when it is missing or empty.
@@ -41,6 +43,35 @@ def touched_dates(batch: DataFrame, date_col: str = "txn_date") -> list:
     return [r[0] for r in batch.select(date_col).distinct().collect()]
 
 
+def _digest(rows: DataFrame) -> DataFrame:
+    """Number of rows and an order-free hash of them, as one row."""
+    return rows.agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)")).alias("hash")
+    )
+
+
+def _store_merge(rows: DataFrame, table_dir: str) -> DataFrame:
+    """Keep the merged rows beside the table, and read them back."""
+    spark, schema = rows.sparkSession, rows.schema
+    rows.write.mode("overwrite").parquet(f"{table_dir}-merge/rows")
+    stored = spark.read.schema(schema).parquet(f"{table_dir}-merge/rows")
+    _digest(stored).coalesce(1).write.mode("overwrite").parquet(f"{table_dir}-merge/digest")
+    return stored
+
+
+def finish_merge(spark: SparkSession, table_dir: str, schema: T.StructType, date_col: str = "txn_date") -> bool:
+    """Repeat the last overwrite of the table if all its rows are stored; True if so.
+
+    Rows whose digest does not fit were still being stored, and the table was not touched."""
+    if not all(table_exists(spark, f"{table_dir}-merge/{part}") for part in ("rows", "digest")):
+        return False
+    stored = spark.read.schema(schema).parquet(f"{table_dir}-merge/rows").select(*schema.fieldNames())
+    if spark.read.parquet(f"{table_dir}-merge/digest").collect() != _digest(stored).collect():
+        return False
+    replace_partitions(stored, table_dir, schema, date_col)
+    return True
+
+
 def merge_partitions(
     spark: SparkSession,
     batch: DataFrame,
@@ -61,8 +92,7 @@ def merge_partitions(
     if table_exists(spark, table_dir):
         old = spark.read.schema(schema).parquet(table_dir).filter(F.col(date_col).isin(dates))
         rows = old.select(*schema.fieldNames()).unionByName(rows)
-    ensure_checkpoint_dir(spark)
-    merged = combine(rows).select(*schema.fieldNames()).checkpoint(eager=True)
+    merged = _store_merge(combine(rows).select(*schema.fieldNames()), table_dir)
     replace_partitions(merged, table_dir, schema, date_col)
     return dates
 

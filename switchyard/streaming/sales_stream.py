@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from switchyard.sources.ingest import SALES_REQUIRED, split_bad_lines
 from switchyard.sources.schemas import TXN_LINES
-from switchyard.streaming.merge import merge_partitions, stream_source
+from switchyard.streaming.merge import finish_merge, merge_partitions, stream_source
 
 KEYS = [f.name for f in TXN_LINES.fields if f.name != "loaded_at"]
 
@@ -49,6 +49,7 @@ def start_sales_stream(
 
     ``available_now`` processes what has arrived and stops (a scheduled
     run); otherwise the stream keeps polling for new files."""
+    finish_merge(spark, table_dir, TXN_LINES)
     folder, options = stream_source(spark, source_path, TXN_LINES)
     reader = spark.readStream.schema(TXN_LINES).options(**options)
     if max_files_per_trigger:

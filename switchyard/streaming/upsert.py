@@ -19,7 +19,7 @@ from switchyard.functions.joins import broadcast_if_bounded
 from switchyard.functions.numeric import exact_sum
 from switchyard.operators.prepare import sale_filter
 from switchyard.sources.schemas import TXN_LINES
-from switchyard.streaming.merge import merge_partitions, replace_partitions, stream_source, table_exists
+from switchyard.streaming.merge import finish_merge, merge_partitions, replace_partitions, stream_source, table_exists
 
 LINE_SCHEMA = T.StructType([f for f in TXN_LINES.fields if f.name != "loaded_at"])
 
@@ -74,6 +74,7 @@ def start_daily_summary_stream(
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Keep the summary current from a stream of raw sales files."""
+    finish_merge(spark, lines_dir, LINE_SCHEMA)  # the summary is made anew from the lines when the batch is repeated
     folder, options = stream_source(spark, source_path, TXN_LINES)
     reader = spark.readStream.schema(TXN_LINES).options(**options)
     if max_files_per_trigger:

@@ -7,6 +7,7 @@ arrives weeks late, and lines with missing values.
 from __future__ import annotations
 
 import datetime as dt
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from switchyard.operators.checks import CatalogError, catalog_integrity_check
 from switchyard.sources.ingest import split_bad_lines, collapse_repeats, SALES_REQUIRED
 from switchyard.sources.schemas import TXN_LINES
-from switchyard.streaming import sales_stream, upsert
+from switchyard.streaming import merge, sales_stream, upsert
 
 D = dt.date
 T0 = dt.datetime(2022, 3, 1, 1, 0, 0)
@@ -67,6 +68,32 @@ def test_stream_matches_batch_and_restarts_cleanly(spark, tmp_path):
     assert reasons == {"missing_volume"}
 
 
+def test_a_stop_in_the_middle_of_an_overwrite_loses_no_line(spark, tmp_path, monkeypatch):
+    src, out = tmp_path / "src", tmp_path / "out"
+    _write_batches(spark, str(src), BATCHES[:1])
+    args = (str(out / "sales"), str(out / "quarantine"), str(out / "ck"))
+    sales_stream.start_sales_stream(spark, str(src), *args).awaitTermination()
+    whole, calls = merge.replace_partitions, []
+
+    def stopped(rows, table_dir, schema, date_col="txn_date"):
+        calls.append(1)
+        if len(calls) == 1:  # the one that a start repeats
+            return whole(rows, table_dir, schema, date_col)
+        for day in {r[0] for r in rows.select(date_col).distinct().collect()}:
+            shutil.rmtree(f"{table_dir}/{date_col}={day}", ignore_errors=True)  # what an overwrite does first
+        raise RuntimeError("stopped on purpose")
+
+    _write_batches(spark, str(src), BATCHES[1:])
+    monkeypatch.setattr(merge, "replace_partitions", stopped)
+    with pytest.raises(Exception, match="stopped on purpose"):
+        sales_stream.start_sales_stream(spark, str(src), *args).awaitTermination()
+    monkeypatch.setattr(merge, "replace_partitions", whole)
+    assert merge.finish_merge(spark, args[0], TXN_LINES)
+    assert _sorted(sales_stream.read_clean_sales(spark, args[0]).collect()) == _expected(spark, BATCHES)
+    sales_stream.start_sales_stream(spark, str(src), *args).awaitTermination()
+    assert _sorted(sales_stream.read_clean_sales(spark, args[0]).collect()) == _expected(spark, BATCHES)
+
+
 def test_daily_summary_is_order_free(spark, tmp_path):
     assortment = spark.createDataFrame([("a1", "A"), ("a3", "C")], "article_id string, assortment string")
     frames = [spark.createDataFrame(b, TXN_LINES) for b in BATCHES]
