@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 CONTROL = ("[INST]", "[/INST]", "<s>", "</s>")
 LEARNT = "assistant"
 _TURN = r"(?s)\[INST\].*?\[/INST\]|<s>.*?</s>"
-_ROLE = r"^((?:\\[\s\S]|[^\\\n])*)\n"
+_ROLE = r"(?s)^(.*?(?<!\\)(?:\\\\)*)\n"  # up to the first line feed that no backslash escapes
 
 
 def escape(text: Column) -> Column:

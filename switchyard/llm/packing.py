@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from switchyard.llm.tables import WORD_TOKENIZER, read, saved, tokenizer_path
+from switchyard.llm.tables import WORD_TOKENIZER, read, saved, tokenizer_path, unused
 from switchyard.llm.tokens import encoder
 
 CAPACITY = 4096
@@ -175,19 +175,23 @@ def assign(lengths: np.ndarray, capacity: int = CAPACITY, grid: int = GRID) -> n
 
 def pack(pieces: DataFrame, capacity: int = CAPACITY, cell_pieces: int = CELL_PIECES) -> DataFrame:
     """``pieces`` (doc_id, piece, length of 1 to ``capacity``, and more) with
-    sequence_id and the gapless offset of each piece in its sequence."""
+    sequence_id and the gapless offset of each piece in its sequence.
+
+    Where ``pieces`` has a column of an added name, the added one gets underscores.
+    Pieces that are equal in doc_id and piece keep places of their own."""
     pieces = saved(pieces, "pieces")
     cells = max(1, round(pieces.count() / cell_pieces))
-    schema = f"{', '.join(f'`{f.name}` {f.dataType.simpleString()}' for f in pieces.schema)}, sequence_id long, offset long"
+    cell, sequence, offset = (unused(pieces, c) for c in ("pack_cell", "sequence_id", "offset"))
+    schema = f"{', '.join(f'`{f.name}` {f.dataType.simpleString()}' for f in pieces.schema)}, `{sequence}` long, `{offset}` long"
 
-    def fill(cell: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.drop(columns="pack_cell").sort_values(["doc_id", "piece"], ignore_index=True)
-        rows["sequence_id"] = (int(cell[0]) << 32) + assign(rows["length"].to_numpy(), capacity)
-        rows["offset"] = rows.groupby("sequence_id")["length"].cumsum() - rows["length"]
+    def fill(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.drop(columns=cell).sort_values(["doc_id", "piece"], ignore_index=True)
+        rows[sequence] = (int(key[0]) << 32) + assign(rows["length"].to_numpy(), capacity)
+        rows[offset] = rows.groupby(sequence)["length"].cumsum() - rows["length"]
         return rows
 
-    dealt = pieces.withColumn("pack_cell", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(cells)))
-    return dealt.groupBy("pack_cell").applyInPandas(fill, schema)
+    dealt = pieces.withColumn(cell, F.pmod(F.xxhash64("doc_id", "piece"), F.lit(cells)))
+    return dealt.groupBy(cell).applyInPandas(fill, schema)
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DoubleType, StructField, StructType
 
 from switchyard.functions.ranking import row_number_and_rank
-from switchyard.llm.tables import read, saved, text_or_empty
+from switchyard.llm.tables import read, saved, text_or_empty, unused
 
 SHARDS = 8
 ROUNDS = 5
@@ -80,8 +80,9 @@ def _cell(table: np.ndarray, row: Column, column: Column) -> Column:
 def propagate(docs: DataFrame, link: Sequence[str], shards: int, rounds: int) -> DataFrame:
     """``docs`` with linked (has neighbours), split (its group is too large for
     any shard) and a shard; documents are linked if equal in ``link``."""
-    groups = saved(docs.groupBy(*link).agg(F.count(F.lit(1)).alias("members")).dropna(subset=list(link)), "groups")
+    groups = saved(docs.groupBy(*link).agg(F.count(F.lit(1)).alias("members")), "groups")
     total = groups.agg(F.sum("members")).first()[0] or 0
+    groups = groups.dropna(subset=list(link))  # rows with a null have no neighbours
     room = total // shards + (np.arange(shards) < total % shards)
     large = groups.where((F.col("members") > 1) & (F.col("members") * LARGE * shards > total)).orderBy("members", *link).collect()  # LARGE * shards at most
     parts = place_groups([g["members"] for g in large], room)
@@ -95,7 +96,8 @@ def propagate(docs: DataFrame, link: Sequence[str], shards: int, rounds: int) ->
     others = F.array(*[F.lit(x) for x in (np.cumsum(room) / max(room.sum(), 1)).tolist()])
     start = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / float(1 << 30)
     shard = F.least(F.size(F.filter(F.coalesce("upto", others), lambda x: x <= start)), F.lit(shards - 1))
-    docs = saved(docs.join(groups, list(link)).withColumn("shard", shard.cast("int")).drop("upto"), "shards")
+    docs = docs.join(groups, list(link), "left").withColumn("shard", shard.cast("int")).drop("upto")
+    docs = saved(docs.na.fill(False, ["linked", "settled", "split"]), "shards")
     for turn in range(rounds):
         votes = docs.where("linked and not settled").groupBy(*link, "shard").agg(F.count(F.lit(1)).alias("votes"))
         # of shards with equal votes another may win next time, as one can be full
@@ -130,8 +132,12 @@ def even_shards(docs: DataFrame, link: Sequence[str], shards: int = SHARDS, roun
 
     The numbers of documents in any two shards differ by one at most.  ``docs``
     has doc_id and the columns named in ``link``; rows equal in these are
-    linked, nulls with none.  Rows with equal doc_id get places of their own."""
-    placed = propagate(docs, link, shards, rounds).withColumn("loose", F.when(~F.col("linked"), 2).when(F.col("split"), 1).otherwise(0))
+    linked, and a row with a null in any of them with no other.  Rows with equal
+    doc_id get places of their own.  Where ``docs`` has a column of an added name,
+    the added one gets underscores."""
+    keys = [f"link_{i}" for i in range(len(link))]
+    rows = docs.select("doc_id", *(F.col(c).alias(k) for c, k in zip(link, keys)), F.struct("*").alias("row"))
+    placed = propagate(rows, keys, shards, rounds).withColumn("loose", F.when(~F.col("linked"), 2).when(F.col("split"), 1).otherwise(0))
     ranked = saved(row_number_and_rank(placed, ["shard"], "loose", ["doc_id"], "place"), "shards")
     have = np.zeros(shards, np.int64)
     for shard, n in ranked.groupBy("shard").count().collect():
@@ -146,7 +152,7 @@ def even_shards(docs: DataFrame, link: Sequence[str], shards: int = SHARDS, roun
         here = too_many & (number >= end - gap) & (number < end)
         shard = F.when(here, to).otherwise(shard)
         slot = F.when(here, number - (end - gap) + int(have[to])).otherwise(slot)
-    return ranked.select(*docs.columns, shard.cast("int").alias("shard"), slot.cast("long").alias("slot"))
+    return ranked.select("row.*", shard.cast("int").alias(unused(docs, "shard")), slot.cast("long").alias(unused(docs, "slot")))
 
 
 def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:

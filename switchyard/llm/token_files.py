@@ -71,18 +71,25 @@ class Code:
         self.id_at = np.repeat(self.ids, width).astype(np.uint32)
         self.length_at = np.repeat(sizes, width)
 
-    def encode(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The ids as big-endian 32-bit words, and the bit offsets of every ``MARK``-th."""
+    def encode(self, ids: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of some documents, with their numbers of ids (at least one each).
+
+        Each document becomes big-endian 32-bit words of its own.  Returned are all
+        words, the number of each document's, and the bit offset of every id in its
+        document."""
         size = self.length[ids]
         end = np.cumsum(size)
-        start = end - size
-        word = start >> 5
+        last = np.cumsum(counts) - 1
+        bits = np.diff(end[last], prepend=0)
+        start = end - size - np.repeat(end[last] - bits, counts)
+        words = bits + 31 >> 5
+        word = (start >> 5) + np.repeat(np.cumsum(words) - words, counts)
         both = self.value[ids] << (64 - (start & 31) - size).astype(np.uint64)
-        out = np.zeros((int(end[-1]) + 31 >> 5) + 1, np.uint64)
+        out = np.zeros(int(words.sum()) + 1, np.uint64)
         first = np.flatnonzero(np.diff(word, prepend=-1))
         out[word[first]] = np.add.reduceat(both >> np.uint64(32), first)
         out[word[first] + 1] += np.add.reduceat(both & np.uint64(0xFFFFFFFF), first)
-        return out[:-1].astype(">u4"), start[::MARK]
+        return out[:-1].astype(">u4"), words, start
 
     def decode(self, words: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """Ids of all stretches, each from a bit offset and with a count, one after the other."""
@@ -117,39 +124,56 @@ def token_ids(docs: DataFrame, tokenizer: str, end_id: int = END_ID) -> DataFram
     return narrow.mapInArrow(encode, "doc_id long, ids binary")
 
 
+def flat_ids(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All ids of a column of packed ids, and how many each row has."""
+    ends = np.frombuffer(packed.buffers()[1], np.int32)[packed.offset : packed.offset + len(packed) + 1]
+    return np.frombuffer(packed.buffers()[2], "<u4")[ends[0] // 4 : ends[-1] // 4], np.diff(ends) // 4
+
+
 def write_ids(documents: DataFrame, path: str) -> None:
     """Writes ``documents`` (doc_id, ids packed as 32-bit integers, at least one
     for each) under ``path``, in ascending order of doc_id, nulls first."""
     spark = documents.sparkSession
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1, np.int64)
         for batch in batches:
-            for packed in batch["ids"]:
-                own = np.bincount(np.frombuffer(packed, "<u4"))
-                if len(own) > len(total):
-                    own, total = total, own
-                total[: len(own)] += own
+            own = np.bincount(flat_ids(batch["ids"])[0]) if len(batch) else total[:0]
+            if len(own) > len(total):
+                own, total = total, own
+            total[: len(own)] += own
         seen = np.flatnonzero(total)
-        yield pd.DataFrame({"id": seen, "n": total[seen]})
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["id", "n"])
 
-    counts = documents.select("ids").mapInPandas(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+    counts = documents.select("ids").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
     table = counts.orderBy("id").toPandas()  # no longer than the vocabulary
     ids, lengths = table["id"].to_numpy(), code_lengths(table["n"].to_numpy())
     codes = pd.DataFrame({"id": ids.astype("int64"), "bits": lengths.astype("int64")})
     spark.createDataFrame(codes, "id long, bits long").coalesce(1).write.parquet(f"{path}/codes")
     shared = spark.sparkContext.broadcast((ids, lengths))
 
-    def compress(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Bounds from doc_id alone: a range shuffle would compress every document twice, once for its sample.
+    bounds = documents.approxQuantile("doc_id", [i / parts for i in range(1, parts)], 0.1 / parts) if parts > 1 else []
+
+    def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         code = Code(*shared.value)
         for batch in batches:
-            rows = []
-            for doc_id, packed in zip(batch["doc_id"], batch["ids"]):
-                own = np.frombuffer(packed, "<u4")
-                words, marks = code.encode(own)
-                rows.append((doc_id, len(own), words.tobytes(), marks.astype("<u4").tobytes()))
-            frame = pd.DataFrame(rows, columns=["doc_id", "n", "words", "marks"])
-            yield frame.astype({"doc_id": "Int64"})
+            if not len(batch):
+                continue
+            ids, counts = flat_ids(batch["ids"])
+            words, n_words, start = code.encode(ids, counts)
+            packed, ends = words.tobytes(), (4 * np.cumsum(n_words)).tolist()
+            marked = [start[e - n : e : MARK].astype("<u4").tobytes() for e, n in zip(np.cumsum(counts).tolist(), counts.tolist())]
+            doc_ids = batch["doc_id"].fill_null(-(2**63)).to_numpy(zero_copy_only=False)
+            columns = [
+                pa.array(np.searchsorted(bounds, doc_ids).astype(np.int32)),
+                batch["doc_id"],
+                pa.array(counts.astype(np.int64)),
+                pa.array([packed[s:e] for s, e in zip([0, *ends], ends)], pa.binary()),
+                pa.array(marked, pa.binary()),
+            ]
+            yield pa.RecordBatch.from_arrays(columns, ["part", "doc_id", "n", "words", "marks"])
 
     def block(part: int, number: int, rows: list) -> pd.DataFrame:
         doc_ids, counts, words, marks = zip(*rows)
@@ -170,12 +194,12 @@ def write_ids(documents: DataFrame, path: str) -> None:
         if rows:
             yield block(part, number, rows)
 
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     schema = "part int, block int, n_ids long, doc_ids array<long>, counts array<long>, marks binary, words binary"
     (
         documents.select("doc_id", "ids")
-        .mapInPandas(compress, "doc_id long, n long, words binary, marks binary")
-        .repartitionByRange(parts, "doc_id")
+        .mapInArrow(compress, "part int, doc_id long, n long, words binary, marks binary")
+        .repartitionById(parts, F.col("part"))
+        .drop("part")
         .sortWithinPartitions("doc_id", "n", "words")
         .mapInPandas(blocks, schema)
         .write.option("compression", "none")

@@ -96,3 +96,23 @@ def test_learnt_texts_are_read_at_their_places(spark):
     assert (row.loss_chars, row.loss_sha256) == (len(whole), hashlib.sha256(whole.encode()).hexdigest())
     one = chat_format.read_back(formatted.withColumn("learnt", F.slice("learnt", 2, 1))).first()
     assert (one.loss_chars, one.loss_sha256) == (4, hashlib.sha256(b"more").hexdigest())
+
+
+def test_rows_with_null_links_and_clashing_names_stay(spark):
+    rows = [(i, f"t{i // 4}" if i % 2 else None, "kept", i, 7) for i in range(100)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, split string, linked long, shard int")
+    placed = sharding.even_shards(docs, ["text"], 8).collect()
+    assert sorted(r[:5] for r in placed) == sorted(rows)
+    counts = collections.Counter(r.shard_ for r in placed)
+    assert sorted(counts.values()) == [12] * 4 + [13] * 4
+    assert {(r.shard_, r.slot) for r in placed} == {(s, i) for s, n in counts.items() for i in range(n)}
+
+
+def test_long_roles_come_back(spark):
+    """Turns made up for the test."""
+    roles = ["r" * 100_000, "\\" * 5_001, "a\nb\\\n", "\\\n" * 3_000, "é𝄞\n" * 50, ""]
+    turns = spark.createDataFrame([(i, 0, r, f"text {i}\n") for i, r in enumerate(roles)], "conv_id long, turn long, role string, text string")
+    result = chat_format.read_back(chat_format.format_conversations(turns)).collect()
+    assert {r.conv_id: r.turns_sha256 for r in result} == {
+        i: hashlib.sha256(f"{r}\ntext {i}\n\n".encode()).hexdigest() for i, r in enumerate(roles)
+    }

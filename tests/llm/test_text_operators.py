@@ -115,6 +115,13 @@ def test_packing_holds_every_piece_once(docs, texts, exact):
     assert sum(n for places in seen.values() for _, n in places) == sum(map(len, ids.values()))
 
 
+def test_packing_keeps_columns_of_the_same_name(spark):
+    pieces = spark.createDataFrame([(1, 0, 5, "a", "b"), (1, 0, 5, "a", "b"), (2, 0, 4090, None, "c")], "doc_id long, piece int, length long, offset string, pack_cell string")
+    packed = packing.pack(pieces).collect()
+    assert sorted((r.doc_id, r.offset, r.pack_cell) for r in packed if r.offset) == [(1, "a", "b")] * 2
+    assert len({(r.sequence_id, r.offset_) for r in packed}) == 3
+
+
 def test_packing_wastes_little():
     lengths = np.random.default_rng(1).integers(1, 3000, 5000)
     assert packing.assign(lengths).max() + 1 <= 1.01 * np.ceil(lengths.sum() / packing.CAPACITY)
