@@ -16,6 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ from switchyard.llm.tokens import encoder
 END_ID = 1
 MAX_BITS = 20
 MARK = 512
+SLICE_IDS = 1 << 19  # ids counted or compressed together
 BLOCK_WORDS = 1 << 18  # 32-bit words in a block: 1 MB
 
 
@@ -130,6 +132,14 @@ def flat_ids(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(packed.buffers()[2], "<u4")[ends[0] // 4 : ends[-1] // 4], np.diff(ends) // 4
 
 
+def slices(batches: Iterator[pa.RecordBatch], size: int = SLICE_IDS) -> Iterator[pa.RecordBatch]:
+    """The rows of the batches in parts of about ``size`` packed ids, as these take much more room unpacked."""
+    for batch in batches:
+        part = np.cumsum(pc.binary_length(batch["ids"]).to_numpy(zero_copy_only=False).astype(np.int64)) // (4 * size)
+        edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(batch)]
+        yield from (batch.slice(s, e - s) for s, e in zip(edges, edges[1:]) if e > s)
+
+
 def write_ids(documents: DataFrame, path: str) -> None:
     """Writes ``documents`` (doc_id, ids packed as 32-bit integers, at least one
     for each) under ``path``, in ascending order of doc_id, nulls first."""
@@ -137,8 +147,8 @@ def write_ids(documents: DataFrame, path: str) -> None:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1, np.int64)
-        for batch in batches:
-            own = np.bincount(flat_ids(batch["ids"])[0]) if len(batch) else total[:0]
+        for batch in slices(batches):
+            own = np.bincount(flat_ids(batch["ids"])[0])
             if len(own) > len(total):
                 own, total = total, own
             total[: len(own)] += own
@@ -158,9 +168,7 @@ def write_ids(documents: DataFrame, path: str) -> None:
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         code = Code(*shared.value)
-        for batch in batches:
-            if not len(batch):
-                continue
+        for batch in slices(batches):
             ids, counts = flat_ids(batch["ids"])
             words, n_words, start = code.encode(ids, counts)
             packed, ends = words.tobytes(), (4 * np.cumsum(n_words)).tolist()
