@@ -20,6 +20,7 @@ from switchyard.operators import decompose as dc
 from switchyard.operators import lifecycle as lc
 from switchyard.operators import promotions as pr
 from switchyard.operators import repeat as rp
+from switchyard.operators import uplift as up
 from switchyard.plans.common import JobRun
 from switchyard.sources.tables import Tables
 
@@ -266,3 +267,17 @@ def promo_repeat_job(spark: SparkSession, data_dir: str, out_dir: str | None = N
     result = run.write(rp.promo_repeat(t.txn_lines, offers, periods, DIVISION), "repeat")
     run.finish()
     return result
+
+
+def promo_uplift_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Volume that each offer added to the product and to all protein, against districts without the promotion.
+
+    Writes the offers, the daily volumes and the result."""
+    run = JobRun(spark, "promo_uplift", data_dir, INPUTS, out_dir)
+    t = Tables(spark, data_dir)
+    offers = run.write(_offers(t), "offers")
+    daily = run.write(up.daily_volumes(t.txn_lines, t.article_assortment, DIVISION), "daily_volumes")
+    no_control = run.write(up.promoted_elsewhere(offers, t.promo_plan), "promoted_districts")
+    result = run.write(up.promo_uplift(offers, daily, no_control, t.article_assortment), "uplift")
+    run.finish()
+    return result

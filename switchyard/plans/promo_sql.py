@@ -320,7 +320,47 @@ counted AS (
 SELECT *, CASE WHEN n_new > 0 THEN CAST(n_repeat AS DOUBLE) / n_new END AS repeat_rate FROM counted
 """
 
+PROMO_UPLIFT_JOB_SQL = PROMO_STEPS.split("fam AS (")[0].rstrip().rstrip(",") + """
+, daily AS (
+    SELECT t.article_id, t.district, t.txn_date, sum(CAST(t.volume AS DECIMAL(28,9))) AS volume,
+           t.article_id IN (SELECT article_id FROM article_assortment) AS listed
+    FROM txn_lines t WHERE t.division = '1005' AND t.amount > 0 AND t.quantity > 0 AND t.volume IS NOT NULL GROUP BY ALL
+),
+listed_daily AS (SELECT district, txn_date, sum(volume) AS volume FROM daily WHERE listed GROUP BY ALL),
+blocked AS (
+    SELECT DISTINCT o.offer_id, p.district FROM offers o JOIN promo_plan p
+      ON p.product_number = o.product_number AND p.promo_flag = 1
+     AND p.promo_start <= o.promo_end AND p.promo_end >= o.pre_start AND p.promo_start <= p.promo_end
+),
+sold AS (
+    SELECT o.offer_id, 'product' AS scope, d.district, d.txn_date, d.volume
+    FROM offers o JOIN daily d ON d.article_id = o.article_id AND d.txn_date BETWEEN o.pre_start AND o.promo_end
+    UNION ALL
+    SELECT o.offer_id, 'protein', d.district, d.txn_date, d.volume
+    FROM offers o JOIN daily d ON d.article_id = o.article_id AND NOT d.listed AND d.txn_date BETWEEN o.pre_start AND o.promo_end
+    UNION ALL
+    SELECT o.offer_id, 'protein', d.district, d.txn_date, d.volume
+    FROM offers o JOIN listed_daily d ON d.txn_date BETWEEN o.pre_start AND o.promo_end
+),
+sums AS (
+    SELECT s.offer_id, s.scope,
+           coalesce(sum(CASE WHEN s.district = o.district AND s.txn_date BETWEEN o.pre_start AND o.pre_end THEN s.volume END), 0)::DOUBLE AS pre,
+           coalesce(sum(CASE WHEN s.district = o.district AND s.txn_date BETWEEN o.promo_start AND o.promo_end THEN s.volume END), 0)::DOUBLE AS promo,
+           sum(CASE WHEN s.district <> o.district AND b.district IS NULL AND s.txn_date BETWEEN o.pre_start AND o.pre_end THEN s.volume END)::DOUBLE AS control_pre,
+           coalesce(sum(CASE WHEN s.district <> o.district AND b.district IS NULL AND s.txn_date BETWEEN o.promo_start AND o.promo_end
+                             THEN s.volume END), 0)::DOUBLE AS control_promo
+    FROM sold s JOIN offers o USING (offer_id) LEFT JOIN blocked b ON b.offer_id = s.offer_id AND b.district = s.district
+    GROUP BY s.offer_id, s.scope
+),
+judged AS (SELECT *, pre * control_promo / nullif(control_pre, 0) AS expected FROM sums)
+SELECT o.offer_id, o.product_number, o.district, o.promo_start, coalesce(a.pre, 0) AS pre_volume, coalesce(a.promo, 0) AS promo_volume,
+       a.expected AS expected_volume, a.promo - a.expected AS uplift, b.promo - b.expected AS protein_uplift
+FROM offers o LEFT JOIN judged a ON a.offer_id = o.offer_id AND a.scope = 'product'
+LEFT JOIN judged b ON b.offer_id = o.offer_id AND b.scope = 'protein'
+"""
+
 ORACLES = {
+    "promo_uplift_job": PROMO_UPLIFT_JOB_SQL,
     "depth_correlation_by_assortment_dedup": DEPTH_CORRELATION_BY_ASSORTMENT_DEDUP_SQL,
     "promo_bridge_excluding_assortment": PROMO_BRIDGE_EXCLUDING_ASSORTMENT_SQL,
     "promo_offers_by_master": PROMO_OFFERS_BY_MASTER_SQL,

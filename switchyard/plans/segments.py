@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from switchyard.operators import affinity as af
+from switchyard.operators import baskets as bk
 from switchyard.operators import history as hi
 from switchyard.operators import segmentation as sg
 from switchyard.operators import tier_history as th
@@ -260,3 +261,14 @@ def segment_profile_index_job(spark: SparkSession, data_dir: str, out_dir: str |
     index = run.write(af.affinity_index(profile, movements, ["tier_a_before", "tier_b_before"]), "index")
     run.finish()
     return index
+
+
+def basket_rules_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Assortments bought together more often than chance, for joint promotions.
+
+    Writes the baskets and the rules."""
+    run = JobRun(spark, "basket_rules", data_dir, INPUTS, out_dir)
+    baskets = run.write(bk.basket_items(_lines(Tables(spark, data_dir))), "baskets")
+    rules = run.write(bk.basket_rules(baskets), "rules")
+    run.finish()
+    return rules

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from switchyard.operators import bridge as br
 from switchyard.operators import clustering as cl
 from switchyard.operators import decompose as dc
+from switchyard.operators import elasticity as el
 from switchyard.operators import lifecycle as lc
 from switchyard.operators import prepare as pp
 from switchyard.operators import switching as sw
@@ -231,3 +232,16 @@ def assortment_tree_job(spark: SparkSession, data_dir: str, out_dir: str | None
     tree = run.write(cl.assortment_tree(distances), "tree")
     run.finish()
     return tree
+
+
+def price_elasticity_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """How strongly each assortment's volume reacts to its price per kilogram.
+
+    Writes the weekly volumes and prices, and the result.  Weeks start on the weekday of
+    the first day of the analysis, a Wednesday like the promotions."""
+    run = JobRun(spark, "price_elasticity", data_dir, ("txn_lines", "article_assortment"), out_dir)
+    first_day = pp.yearly_periods(YEARLY_ANCHOR)["pre_start"]
+    prices = run.write(el.weekly_prices(_qualified(Tables(spark, data_dir)), first_day), "weekly_prices")
+    result = run.write(el.price_elasticity(prices), "elasticity")
+    run.finish()
+    return result
