@@ -22,7 +22,7 @@ from switchyard.llm.tables import read, saved, scratch, text_or_empty
 REVISIT_BYTES = 1000  # payloads from this size are stored once
 READ_BYTES = 8 << 20  # fetched at a time at most, but for larger records
 GAP_BYTES = 64 << 10  # unwanted bytes that cost less than another request
-HEADER_BYTES = 4096
+AHEAD_BYTES = 1 << 20  # read at a time while indexing, for the headers of many small records
 _END = "\r\n\r\n"
 INDEX = "file string, offset long, length long, url string, digest string, record_type string, page_id long, refers_to long"
 
@@ -31,7 +31,9 @@ def write_archives(pages: DataFrame, path: str, revisit_bytes: int = REVISIT_BYT
     """Writes a record for each row of ``pages`` (page_id, url, html) to files under ``path``.
 
     Of equal payloads of at least ``revisit_bytes``, the one with the largest
-    page_id is stored and the others refer to it.  A null html is an empty payload."""
+    page_id is stored and the others refer to it.  A null html is an empty payload.
+    page_id identifies a page; rows that share one are records of their own, and what
+    refers to their payload reads it from each.  Other columns are ignored."""
     html = text_or_empty("html")
     rows = pages.select("page_id", "url", html.alias("html"), F.sha1(html).alias("digest"), F.octet_length(html).alias("size"))
     copies = rows.where(F.col("size") >= revisit_bytes).groupBy("digest").agg(F.max("page_id").alias("first"), F.count(F.lit(1)).alias("n"))
@@ -39,13 +41,14 @@ def write_archives(pages: DataFrame, path: str, revisit_bytes: int = REVISIT_BYT
     rows = rows.join(broadcast_if_bounded(copies), "digest", "left")
     revisit = (F.col("size") >= revisit_bytes) & (F.col("first") != F.col("page_id"))
     revisit = F.coalesce(revisit, F.lit(False))
+    now = F.to_utc_timestamp(F.current_timestamp(), F.current_timezone())
     line = lambda name, value: F.concat(F.lit(f"{name}: "), value, F.lit("\r\n"))
     page = lambda column: F.concat(F.lit("<urn:page:"), column.cast("string"), F.lit(">"))
     record = F.concat(
         F.lit("WARC/1.0\r\n"),
         line("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
         line("WARC-Record-ID", page(F.col("page_id"))),
-        line("WARC-Date", F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
+        line("WARC-Date", F.date_format(now, "yyyy-MM-dd'T'HH:mm:ss'Z'")),
         F.coalesce(line("WARC-Target-URI", F.regexp_replace("url", r"[\r\n]", "")), F.lit("")),
         line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "digest")),
         F.when(revisit, line("WARC-Refers-To", page(F.col("first")))).otherwise(""),
@@ -78,15 +81,15 @@ def index_archives(spark: SparkSession, path: str) -> DataFrame:
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for uri, size in zip(batch["path"], batch["length"]):
-                rows, offset = [], 0
+                rows, offset, data, start = [], 0, b"", 0
                 with open_file(uri) as file:
                     while offset < size:
-                        want, head = HEADER_BYTES, b""
-                        while (end := head.find(_END.encode())) < 0:
-                            head = file.read_at(min(want, size - offset), offset)
-                            want *= 4
-                        own = header_fields(head[:end])
-                        length = end + 4 + int(own["Content-Length"])
+                        want, end = AHEAD_BYTES, data.find(_END.encode(), offset - start) if offset < start + len(data) else -1
+                        while end < 0:
+                            data, start = file.read_at(min(want, size - offset), offset), offset
+                            end, want = data.find(_END.encode()), want * 4
+                        own = header_fields(data[offset - start : end])
+                        length = end + 4 - (offset - start) + int(own["Content-Length"])
                         rows.append(
                             (uri, offset, length, own.get("WARC-Target-URI"), own["WARC-Payload-Digest"].removeprefix("sha1:"),
                              own["WARC-Type"], number(own["WARC-Record-ID"]), number(own.get("WARC-Refers-To")))

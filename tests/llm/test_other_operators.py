@@ -116,3 +116,19 @@ def test_long_roles_come_back(spark):
     assert {r.conv_id: r.turns_sha256 for r in result} == {
         i: hashlib.sha256(f"{r}\ntext {i}\n\n".encode()).hexdigest() for i, r in enumerate(roles)
     }
+
+
+def test_the_index_reads_headers_of_many_records_at_once(spark, tmp_path, monkeypatch):
+    pages = spark.createDataFrame([(i, f"http://p/{i}", "x\r\n\r\n" * (i * i)) for i in range(60)], "page_id long, url string, html string")
+    warc.write_archives(pages.coalesce(1), str(tmp_path / "a"), 10**9)
+    monkeypatch.setattr(warc, "AHEAD_BYTES", 5_000)
+    found = {r.page_id: r for r in warc.index_archives(spark, str(tmp_path / "a")).collect()}
+    assert len(found) == 60 and all(found[i].url == f"http://p/{i}" for i in range(60))
+    payloads = {r.page_id: r.payload for r in warc.read_records(warc.index_archives(spark, str(tmp_path / "a"))).collect()}
+    assert payloads == {i: b"x\r\n\r\n" * (i * i) for i in range(60)}
+
+
+def test_no_pages_give_no_records(spark, tmp_path):
+    pages = spark.createDataFrame([], "page_id long, url string, html string")
+    warc.write_archives(pages, str(tmp_path / "none"))
+    assert warc.read_records(warc.index_archives(spark, str(tmp_path / "none"))).count() == 0
