@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from switchyard.operators import affinity as af
 from switchyard.operators import baskets as bk
+from switchyard.operators import forecast as fc
 from switchyard.operators import history as hi
 from switchyard.operators import segmentation as sg
 from switchyard.operators import tier_history as th
@@ -272,3 +273,17 @@ def basket_rules_job(spark: SparkSession, data_dir: str, out_dir: str | None = N
     rules = run.write(bk.basket_rules(baskets), "rules")
     run.finish()
     return rules
+
+
+def poultry_upgrade_forecast_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """How likely each customer is to move up a poultry grade within a year, so that promotions can address them.
+
+    Reads the tables of the segmentation job, and writes what the forecasts are made from and the forecasts."""
+    run = JobRun(spark, "poultry_upgrade_forecast", data_dir, INPUTS, out_dir)
+    tables = segmentation_tables(spark, data_dir)
+    ranked, segments, movements = (spark.read.parquet(f"{tables}/{name}") for name in ("ranked", "segments", "movements"))
+    habits = fc.purchase_habits(_lines(Tables(spark, data_dir)), ANCHOR)
+    rows = run.write(fc.forecast_rows(ranked, segments, movements, habits), "features")
+    forecast = run.write(fc.upgrade_forecast(rows), "forecast")
+    run.finish()
+    return forecast

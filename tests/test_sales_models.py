@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 
 from switchyard.operators import baskets, elasticity
+from switchyard.operators.forecast import upgrade_forecast
 
 
 def test_rules_of_sets_of_any_size(spark):
@@ -57,3 +58,23 @@ def test_elasticity_equals_a_fit_with_all_levels(spark):
     assert (found["MOVES"].elasticity, found["MOVES"].price_spread) == pytest.approx((slope, np.sqrt(np.mean(left**2))))
     assert found["MOVES"].n_cells == found["STAYS"].n_cells == len(cells)
     assert found["STAYS"].elasticity is None
+
+
+def test_forecasts_learn_from_others_only(spark):
+    """Customers whose poultry share decides whether they move up, but for some noise."""
+    rng = np.random.default_rng(8)
+    rows = [(f"{i:03}", "LY", float(x), int(x + rng.normal(0, 0.3) > 0.5)) for i, x in enumerate(rng.random(300))]
+    rows += [("900", "TY", 0.95, None), ("901", "TY", 0.05, None)]
+    schema = "customer_id string, year string, p_a double, a_up long"
+
+    def forecast(rows):
+        return {(r.customer_id, r.year): r.up_probability for r in upgrade_forecast(spark.createDataFrame(rows, schema)).collect()}
+
+    found = forecast(rows)
+    assert len(found) == len(rows) and all(0 < p < 1 for p in found.values())
+    assert found["900", "TY"] > 0.7 > 0.3 > found["901", "TY"]
+    loss = -np.mean([np.log(found[c, y] if up else 1 - found[c, y]) for c, y, _, up in rows[:300]])
+    assert loss < 0.55
+    other = forecast([(*rows[0][:3], 1 - rows[0][3]), *rows[1:]])
+    assert other["000", "LY"] == pytest.approx(found["000", "LY"], abs=2e-6) and other != found
+    assert set(forecast([(c, y, x, 0) for c, y, x, _ in rows[:20]]).values()) <= {1 / n for n in range(10, 25)} | {round(1 / n, 6) for n in range(10, 25)}
