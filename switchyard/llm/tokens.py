@@ -114,6 +114,7 @@ class TextEncoder:
                 for i, end in enumerate(ends.tolist()):
                     yield start + i, ids[begin:end]
                     begin = end
+        pa.default_memory_pool().release_unused()  # else a worker keeps what a large batch once took
 
     def _cut(self, texts: pa.Array) -> pa.ListArray:
         """Texts as lists of pieces, each from one start of white space to the next."""
