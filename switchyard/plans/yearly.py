@@ -18,6 +18,7 @@ from switchyard.operators import decompose as dc
 from switchyard.operators import elasticity as el
 from switchyard.operators import lifecycle as lc
 from switchyard.operators import prepare as pp
+from switchyard.operators import reach as rr
 from switchyard.operators import switching as sw
 from switchyard.operators.labels import POULTRY_GROUP, RED_MEAT_GROUP
 from switchyard.plans.common import JobRun, tables_of
@@ -245,3 +246,17 @@ def price_elasticity_job(spark: SparkSession, data_dir: str, out_dir: str | None
     result = run.write(el.price_elasticity(prices), "elasticity")
     run.finish()
     return result
+
+
+def range_reach_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """In which order to keep an assortment's articles so that a smaller range still reaches most customers.
+
+    Looks at the last 52 weeks.  Writes the sets of articles that customers buy, and the result."""
+    run = JobRun(spark, "range_reach", data_dir, ("txn_lines", "article_assortment"), out_dir)
+    t = Tables(spark, data_dir)
+    first_day = pp.yearly_periods(YEARLY_ANCHOR)["post_start"]
+    sales = pp.qualify_transactions(t.txn_lines, t.article_assortment, DIVISION, first_day, YEARLY_ANCHOR, drop_anonymous=True)
+    ranges = run.write(rr.customer_ranges(sales), "customer_ranges")
+    result = run.write(rr.range_reach(ranges, rr.added_customers(ranges)), "range_reach")
+    run.finish()
+    return result
