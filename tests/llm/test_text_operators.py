@@ -196,3 +196,29 @@ def test_empty_tables_give_empty_results(spark, docs, tmp_path):
     assert not quality_rules.good_documents(none, labels).count()
     token_files.write_ids(token_files.token_ids(none, tokenizer_path(WORD_TOKENIZER)), f"file://{tmp_path}/none")
     assert not token_files.read_ids(spark, f"file://{tmp_path}/none").count()
+
+
+def test_filter_holds_repeated_lines_and_few_others(spark):
+    """In each of 20 documents 1,500 lines of its own and 50 that the next one has too."""
+    texts = ["\n".join([f"own {d} {i}" for i in range(1500)] + [f"both {(d + k) % 20} {i}" for i in range(25) for k in (0, 1)]) for d in range(20)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(7)
+    words = line_dedup.seen_twice(docs, line_dedup.suited_bits(20 * 1550))
+    held = lambda lines: line_dedup.holds(words, b"".join(line_dedup.digests([x.encode() for x in lines])))
+    assert held(f"both {d} {i}" for d in range(20) for i in range(25)).all()
+    assert held(f"own {d} {i}" for d in range(20) for i in range(1500)).mean() < 0.1
+
+
+def test_filter_pieces_make_up_the_whole(spark, monkeypatch):
+    docs = spark.createDataFrame([(d, f"line {d % 40}\n\nown {d}") for d in range(80)], "doc_id long, text string").repartition(5)
+    whole = line_dedup.seen_twice(docs, 64 * 64)
+    monkeypatch.setattr(line_dedup, "PIECE_WORDS", 5)
+    assert (line_dedup.seen_twice(docs, 64 * 64) == whole).all() and whole.any()
+
+
+@pytest.mark.parametrize("popular", [1, 12])
+def test_popular_lines_are_dropped_like_others(docs, monkeypatch, popular):
+    expected = line_dedup.drop_repeated_lines(docs, keep_first=True).select("doc_id", "text")
+    expected = sorted(map(tuple, expected.collect()), key=str)
+    monkeypatch.setattr(line_dedup, "POPULAR", popular)
+    found = line_dedup.drop_repeated_lines(docs, keep_first=True).select("doc_id", "text")
+    assert sorted(map(tuple, found.collect()), key=str) == expected
