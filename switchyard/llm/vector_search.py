@@ -24,7 +24,7 @@ SCALE = 1024
 TOP = 10
 SLICES = 8  # bits of a component that take part in the bitmap sums
 BLOCK_ROWS = 8192
-QUERY_ROWS = 256
+QUERY_ROWS, MAX_QUERY_ROWS = 256, 4096  # queries that meet a block together
 QUERY_STEP = 100
 
 
@@ -140,6 +140,14 @@ def packed(rows: DataFrame, name: str, size: int) -> DataFrame:
     return dealt.applyInPandas(pack, f"{name} long, dims int, {name}_ids binary, {name}_rows binary")
 
 
+def queries_at_once(n_queries: int, n_blocks: int, tasks: int) -> int:
+    """How many queries meet a block together.
+
+    Each meeting ships the block and builds its slices, so there are no more
+    of them than give ``tasks`` tasks work, until a task would hold too much."""
+    return min(max(n_queries * n_blocks // tasks, QUERY_ROWS), MAX_QUERY_ROWS)
+
+
 def search(rows: DataFrame, queries: DataFrame, top: int = TOP) -> DataFrame:
     """The ``top`` rows of highest integer inner product for each query but itself:
     query_id, rank, vec_id, score.
@@ -159,8 +167,10 @@ def search(rows: DataFrame, queries: DataFrame, top: int = TOP) -> DataFrame:
                     out.append(pd.DataFrame({"query_id": query_id, "vec_id": ids, "score": scores}))
                 yield pd.concat(out)
 
-    blocks, asked = saved(packed(rows, "block", BLOCK_ROWS), "vectors"), saved(packed(queries, "query", QUERY_ROWS), "queries")
-    tasks = max(blocks.count() * asked.count(), 1)
+    blocks = saved(packed(rows, "block", BLOCK_ROWS), "vectors")
+    n_blocks, parallel = blocks.count(), rows.sparkSession.sparkContext.defaultParallelism
+    asked = saved(packed(queries, "query", queries_at_once(queries.count(), n_blocks, 8 * parallel)), "queries")
+    tasks = max(n_blocks * asked.count(), 1)
     pairs = blocks.select("block", "dims").join(asked.select("query", "dims"), "dims")  # a few numbers each
     pairs = pairs.join(blocks, ["block", "dims"]).join(asked, ["query", "dims"]).repartition(min(tasks, 10_000), "block", "query")
     found = pairs.mapInPandas(find, "query_id long, vec_id long, score long")
