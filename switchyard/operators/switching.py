@@ -4,10 +4,9 @@ For two assortments i and j of one scope whose switches have opposite signs,
 flow(i <- j) = |switch_j| x switch_i / W; it is positive when i gained from j
 and flow(j <- i) = -flow(i <- j).
 
-Pairs are formed inside each scope's window partition: the decomposition has
-already clustered the rows on the scope, so a window on the same keys gathers
-the scope's other assortments into an array without another shuffle, and the
-array is exploded into one row per partner.  A scope holds one customer's
+Pairs are formed inside each scope: the decomposition has already clustered
+the rows on the scope, so the scope's assortments are gathered into an array
+without another shuffle, and the array is exploded into one row per partner.  A scope holds one customer's
 assortments, so the array is bounded by the number of assortments however
 large the data grows, and the upstream plan runs once (a self-join would scan
 and aggregate the sales twice).  NULL customers never match, so they get no
@@ -22,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from switchyard.functions.joins import broadcast_if_bounded
-from switchyard.functions.numeric import MEASURE_TYPE, ZERO_TOLERANCE
+from switchyard.functions.numeric import MEASURE_TYPE, ZERO_TOLERANCE, exact_total
 from switchyard.operators.labels import OTHER, PROMO_SUFFIX
 from switchyard.operators.lifecycle import YEARLY_SCOPE
 
@@ -60,18 +59,27 @@ def scope_partners(
 
 def switching_pairs(decomposed: DataFrame, scope: Sequence[str] = YEARLY_SCOPE) -> DataFrame:
     """One row per ordered pair of different assortments of a known customer,
-    zero flows kept; a row without partner gives a NULL source and flow 0."""
-    paired = scope_partners(
-        decomposed, scope, {"assortment": "source_assortment", "switch": "source_switch"}
+    zero flows kept; a row without partner gives a NULL source and flow 0.
+
+    Each scope is one row with an array of its assortments, exploded once for the
+    targets and once for their sources, so that no row carries a copy of the array."""
+    scopes = decomposed.groupBy(*scope).agg(
+        F.collect_list(F.struct("assortment", "switch", "switch_total")).alias("_all"),
+        (F.min("assortment") == F.max("assortment")).alias("_single"),
     )
-    flow = pair_flow(F.col("switch"), F.col("_partner.source_switch"), F.col("switch_total"))
+    targets = scopes.select("*", F.explode("_all").alias("_target"))
+    target, source = F.col("_target"), F.col("_source")
+    alone = F.col("customer_id").isNull() | target["assortment"].isNull() | F.col("_single")
+    nobody = F.array(F.lit(None).cast(scopes.schema["_all"].dataType.elementType))
+    paired = targets.select(*scope, "_target", F.explode(F.when(alone, nobody).otherwise(F.col("_all"))).alias("_source"))
+    flow = pair_flow(target["switch"], source["switch"], target["switch_total"])
     extra = [k for k in scope if k not in ("customer_id", "launch_date")]
-    return paired.select(
+    return paired.where(source.isNull() | (source["assortment"] != target["assortment"])).select(
         "customer_id",
         "launch_date",
         *extra,
-        F.col("assortment").alias("target_assortment"),
-        F.col("_partner.source_assortment").alias("source_assortment"),
+        target["assortment"].alias("target_assortment"),
+        source["assortment"].alias("source_assortment"),
         flow.alias("flow"),
     )
 
@@ -116,7 +124,7 @@ def flow_sums(pairs: DataFrame, hierarchy: DataFrame) -> DataFrame:
     the groups are those of the labelled pairs; decimal sums are exact, so
     every roll-up of ``_net`` equals summing the pairs directly."""
     sums = pairs.groupBy("target_assortment", "source_assortment").agg(
-        F.sum(F.col("flow").cast(MEASURE_TYPE)).alias("_net")
+        exact_total("flow").alias("_net")
     )
     out = sums.join(hierarchy_labels(hierarchy, "target"), "target_assortment", "left").join(
         hierarchy_labels(hierarchy, "source"), "source_assortment", "left"

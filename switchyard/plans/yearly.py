@@ -202,10 +202,13 @@ def gain_loss_yearly_job(spark: SparkSession, data_dir: str, out_dir: str | None
     t = Tables(spark, data_dir)
     classified = run.write(_classified(t), "classified")
     decomposed = run.write(_decomposed(classified), "decomposed")
-    labelled = run.write(_labelled(decomposed, t.assortment_hierarchy), "labelled_pairs")
-    flows = sw.flow_sums(labelled, t.assortment_hierarchy)
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))  # fixed, as the pairs are many times the rows they come from
+    spread = decomposed.repartition(n, "customer_id")
+    labelled = run.write(_labelled(spread, t.assortment_hierarchy), "labelled_pairs", unlike=["flow"])
+    flows = sw.flow_sums(labelled, t.assortment_hierarchy).persist()  # a row per two assortments, for both matrices
     run.write(sw.assortment_switching_matrix(flows), "assortment_matrix")
     run.write(sw.node_switching_matrix(flows), "node_matrix")
+    flows.unpersist()
     bridge = run.write(_bridge(classified, decomposed, t.assortment_hierarchy), "bridge")
     run.write(br.gain_loss_report(bridge), "bridge_report")
     run.finish()
