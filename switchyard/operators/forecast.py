@@ -8,7 +8,7 @@ others, so that no forecast has seen its own outcome.
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from switchyard.functions.numeric import exact_sum
+from switchyard.functions.session import side_by_side
 from switchyard.operators.labels import POULTRY
 from switchyard.operators.segmentation import NO_SEGMENT, percentile
 
@@ -31,16 +32,25 @@ def purchase_habits(lines: DataFrame, anchor: dt.date) -> DataFrame:
     age = F.datediff(end, F.col("txn_date"))
     poultry = F.col("category") == POULTRY
 
-    def volume(when: Column) -> Column:
-        return F.log1p(F.coalesce(exact_sum(F.when(when, F.greatest("volume", F.lit(0.0)))), F.lit(0.0)))
+    def bought(when: Column) -> Column:
+        return exact_sum(F.when(when, F.greatest("volume", F.lit(0.0))))
 
-    return lines.groupBy("customer_id", "year").agg(
-        volume(poultry).alias("all_year"),
-        volume(poultry & (age < 182)).alias("half_year"),
-        volume(poultry & (age < 91)).alias("quarter"),
-        F.log1p(F.countDistinct(F.when(poultry, F.col("basket_id"))).cast("double")).alias("poultry_baskets"),
-        F.log1p(F.countDistinct("basket_id").cast("double")).alias("baskets"),
-        (F.coalesce(F.min(F.when(poultry, F.greatest(age, F.lit(0)))), F.lit(365)) / 365).alias("last_bought"),
+    def volume(total: str) -> Column:
+        return F.log1p(F.coalesce(exact_sum(total), F.lit(0.0)))
+
+    # by basket first, as two distinct counts side by side would repeat every line
+    baskets = lines.groupBy("customer_id", "year", "basket_id").agg(
+        bought(poultry).alias("all_year"),
+        bought(poultry & (age < 182)).alias("half_year"),
+        bought(poultry & (age < 91)).alias("quarter"),
+        F.min(F.when(poultry, F.greatest(age, F.lit(0)))).alias("last_bought"),
+        F.coalesce(F.bool_or(poultry), F.lit(False)).alias("has_poultry"),
+    )
+    return baskets.groupBy("customer_id", "year").agg(
+        *[volume(c).alias(c) for c in ("all_year", "half_year", "quarter")],
+        F.log1p(F.count(F.when(F.col("has_poultry"), F.col("basket_id"))).cast("double")).alias("poultry_baskets"),
+        F.log1p(F.count("basket_id").cast("double")).alias("baskets"),
+        (F.coalesce(F.min("last_bought"), F.lit(365)) / 365).alias("last_bought"),
     )
 
 
@@ -74,16 +84,17 @@ def upgrade_forecast(rows: DataFrame, folds: int = FOLDS) -> DataFrame:
     assembled = VectorAssembler(inputCols=features, outputCol="features").transform(rows.withColumn("fold", fold))
     known = assembled.where("a_up is not null").withColumn("label", F.col("a_up").cast("double"))
     counts = {r.fold: (r.n, r.up) for r in known.groupBy("fold").agg(F.count("label").alias("n"), F.sum("label").alias("up")).collect()}
-    parts = []
-    for left_out in range(folds + 1):
+
+    def forecast(left_out: int) -> DataFrame:
         n, up = (sum(c[i] for f, c in counts.items() if f != left_out) for i in (0, 1))
         asked = assembled.where(F.col("fold") == left_out)
-        if 0 < up < n:
-            model = LogisticRegression(regParam=PENALTY / n, maxIter=50).fit(known.where(F.col("fold") != left_out))
-            probability = vector_to_array("probability")[1]
-            parts.append(model.transform(asked).select("customer_id", "year", probability.alias("p"), "a_up"))
-        else:
-            parts.append(asked.select("customer_id", "year", F.lit((up + 1) / (n + 2)).alias("p"), "a_up"))
+        if not 0 < up < n:
+            return asked.select("customer_id", "year", F.lit((up + 1) / (n + 2)).alias("p"), "a_up")
+        model = LogisticRegression(regParam=PENALTY / n, maxIter=50).fit(known.where(F.col("fold") != left_out))
+        return model.transform(asked).select("customer_id", "year", vector_to_array("probability")[1].alias("p"), "a_up")
+
+    # a fit is a long row of short jobs that leave most cores idle, so the fits run side by side
+    parts = side_by_side(rows.sparkSession, [partial(forecast, fold) for fold in range(folds + 1)])
     least = 10.0**-PLACES
     bounded = F.least(F.greatest(F.round("p", PLACES), F.lit(least)), F.lit(1 - least))
     return reduce(DataFrame.union, parts).select("customer_id", "year", bounded.alias("up_probability"), "a_up")

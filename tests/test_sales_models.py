@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from switchyard.operators import baskets, elasticity
-from switchyard.operators.forecast import upgrade_forecast
+from switchyard.operators.forecast import purchase_habits, upgrade_forecast
 
 
 def test_rules_of_sets_of_any_size(spark):
@@ -60,6 +60,25 @@ def test_elasticity_equals_a_fit_with_all_levels(spark):
     assert found["STAYS"].elasticity is None
 
 
+def test_habits_count_baskets_without_repeating_lines(spark):
+    day = dt.date(2022, 9, 20)
+    rows = [
+        ("a", "TY", "b1", "POULTRY", day, 1.5),
+        ("a", "TY", "b1", "POULTRY", day, 0.5),
+        ("a", "TY", "b1", "RED MEAT", day, 9.0),
+        ("a", "TY", "b2", "POULTRY", day - dt.timedelta(days=100), 3.0),
+        ("a", "TY", "b3", "RED MEAT", day, 9.0),
+        ("a", "TY", None, "POULTRY", day - dt.timedelta(days=200), -4.0),
+        ("b", "LY", "b1", None, day - dt.timedelta(days=400), None),
+    ]
+    schema = "customer_id string, year string, basket_id string, category string, txn_date date, volume double"
+    habits = purchase_habits(spark.createDataFrame(rows, schema), day)
+    found = {r.customer_id: tuple(r)[2:] for r in habits.collect()}
+    assert found["a"] == pytest.approx((*np.log1p([5.0, 5.0, 2.0, 2.0, 3.0]), 0.0))
+    assert found["b"] == pytest.approx((0, 0, 0, 0, np.log1p(1.0), 1.0))
+    assert "Expand" not in habits._jdf.queryExecution().toString()
+
+
 def test_forecasts_learn_from_others_only(spark):
     """Customers whose poultry share decides whether they move up, but for some noise."""
     rng = np.random.default_rng(8)
